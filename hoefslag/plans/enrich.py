@@ -401,3 +401,19 @@ def attach_best_by_name(locations: DataFrame, register: DataFrame, loc_postcode:
     return left_join_unique(loc, best.withColumnRenamed(seq, "_seq").withColumnRenamed(name, "_name"),
                             F.col("pc6"), "_k", ["_seq", "_name"]).withColumnRenamed("_seq", "seq") \
         .withColumnRenamed("_name", "name")
+
+
+ENRICHED_CURRENT_LOCATIONS_SQL = f"""
+WITH cur AS ({CURRENT_LOCATIONS_SQL}),
+r AS (
+  SELECT *, {q.norm('postcode')} AS k,
+         row_number() OVER (PARTITION BY {q.norm('postcode')} ORDER BY naam_manege ASC NULLS LAST, seq) AS rn
+  FROM register_rows),
+best AS (
+  SELECT k, naam_manege AS reg_name, straat_en_huisnummer AS reg_street, plaats AS reg_place,
+         {q.clean_id('telefoonnummer')} AS reg_kvk
+  FROM r WHERE rn = 1),
+loc AS (SELECT * EXCLUDE (n_versions), {q.pc6('postcode_laden')} AS pc6 FROM cur)
+SELECT loc.*, best.reg_name, best.reg_street, best.reg_place, best.reg_kvk
+FROM loc LEFT JOIN best ON loc.pc6 = best.k
+"""
