@@ -16,8 +16,14 @@ from hoefslag.functions.text import collapse_ws, title_case, utrim
 from hoefslag.functions.urls import url_path
 from hoefslag.operators.dedupe import latest_per_key
 
-NODES = F.col("nodes")
-FRAGS = F.col("frags")
+
+
+def nodes_col() -> Column:
+    return F.col("nodes")
+
+
+def frags_col() -> Column:
+    return F.col("frags")
 
 # Patterns of the page rules. Digits are ASCII; whitespace and word boundaries
 # follow Unicode, as in the pages' own text.
@@ -65,7 +71,7 @@ def latest_page_per_url(pages: DataFrame) -> DataFrame:
 
 def first_node(pred) -> Column:
     """The first node satisfying ``pred`` (a function of a node), or null."""
-    return F.get(F.filter(NODES, pred), 0)
+    return F.get(F.filter(nodes_col(), pred), 0)
 
 
 def let(value: Column, fn) -> Column:
@@ -75,20 +81,20 @@ def let(value: Column, fn) -> Column:
 
 def text_of(e: Column, sep: str) -> Column:
     """Visible text of element ``e``: its stripped fragments joined by ``sep``."""
-    return let(e, lambda x: F.array_join(F.slice(FRAGS, F.greatest(x["flo"] + 1, F.lit(1)),
+    return let(e, lambda x: F.array_join(F.slice(frags_col(), F.greatest(x["flo"] + 1, F.lit(1)),
                                                   F.greatest(x["fhi"] - x["flo"], F.lit(0))), sep))
 
 
 def raw_text_of(e: Column) -> Column:
     """Concatenated raw text of element ``e``'s visible text nodes."""
     def raw(x):
-        inside = F.slice(NODES, x["pos"] + 2, x["end_pos"] - x["pos"])
+        inside = F.slice(nodes_col(), x["pos"] + 2, x["end_pos"] - x["pos"])
         return F.array_join(F.transform(F.filter(inside, lambda y: y["kind"] == "text"), lambda y: y["text"]), "")
     return let(e, raw)
 
 
 def texts() -> Column:
-    return F.filter(NODES, lambda n: n["kind"] == "text")
+    return F.filter(nodes_col(), lambda n: n["kind"] == "text")
 
 
 def has_class(n: Column, name: str) -> Column:
@@ -97,7 +103,7 @@ def has_class(n: Column, name: str) -> Column:
 
 def page_text() -> Column:
     """Visible text of the page: fragments joined with a space."""
-    return F.coalesce(F.array_join(FRAGS, " "), F.lit(""))
+    return F.coalesce(F.array_join(frags_col(), " "), F.lit(""))
 
 
 # --------------------------------------------------------------------------- names
@@ -206,7 +212,7 @@ def phone_of_section() -> Column:
     """Phone in the parent element of the first text node mentioning
     'telefoonnummer' (comments never count)."""
     t = F.get(F.filter(texts(), lambda x: x["text"].rlike("(?i)telefoonnummer")), 0)
-    parent = F.get(NODES, t["parent"])
+    parent = F.get(nodes_col(), t["parent"])
     return F.regexp_substr(text_of(parent, " "), F.lit(PHONE))
 
 
@@ -222,8 +228,8 @@ def address_lines() -> Column:
     elements, each line trimmed, empty lines dropped."""
     block = F.coalesce(
         first_node(lambda n: (n["tag"].eqNullSafe("address")) | has_class(n, "fnrs-bedrijf__adres")),
-        first_node(lambda n: n["tag"].eqNullSafe("body")), F.get(NODES, 0))
-    inside = F.filter(F.slice(NODES, block["pos"] + 2, block["end_pos"] - block["pos"]),
+        first_node(lambda n: n["tag"].eqNullSafe("body")), F.get(nodes_col(), 0))
+    inside = F.filter(F.slice(nodes_col(), block["pos"] + 2, block["end_pos"] - block["pos"]),
                       lambda x: x["kind"] == "text")
     pieces = F.transform(inside, lambda x, i: F.concat(
         F.when((i > 0) & (x["brk"] != F.get(inside, i - 1)["brk"]), F.lit(LINE_BREAK)).otherwise(F.lit("")),
@@ -258,4 +264,4 @@ def first_link(pred) -> Column:
 
 def links() -> Column:
     """Every ``a`` element with an href, in document order."""
-    return F.filter(NODES, lambda n: (n["tag"].eqNullSafe("a")) & n["attrs"]["href"].isNotNull())
+    return F.filter(nodes_col(), lambda n: (n["tag"].eqNullSafe("a")) & n["attrs"]["href"].isNotNull())

@@ -65,7 +65,7 @@ def place_links_of(latest: DataFrame, index_url: str = INDEX_URL, domain: str =
         return F.struct(n["pos"].alias("pos"), is_link.alias("is_link"), n["attrs"]["href"].alias("href"),
                         F.when(is_head, P.text_of(n, "")).alias("heading"))
 
-    items = F.filter(P.NODES, lambda n: (n["tag"].eqNullSafe("a") & n["attrs"]["href"].isNotNull())
+    items = F.filter(P.nodes_col(), lambda n: (n["tag"].eqNullSafe("a") & n["attrs"]["href"].isNotNull())
                      | F.coalesce(n["tag"].isin(*HEADING_TAGS), F.lit(False)))
     rows = parsed.select("index_no", "page_id", F.explode(F.transform(items, item)).alias("i")).select(
         "index_no", "page_id", "i.*")
@@ -142,7 +142,12 @@ def _harvest_output(kept: DataFrame, extra: list[str]) -> DataFrame:
                        ph("contact").alias("telefoonnummer"), "place_url", "company_url", *extra)
 
 
-VISIT_ORDER = [F.col("index_no"), F.col("place_no"), F.col("company_no")]
+VISIT_COLUMNS = ["index_no", "place_no", "company_no"]
+
+
+def visit_order() -> list:
+    """Harvest visit order: index page, place link, company link."""
+    return [F.col(c) for c in VISIT_COLUMNS]
 
 
 def harvest(register_pages: DataFrame, locations: DataFrame, provinces: str | None = None, max_places: int = 0,
@@ -159,7 +164,7 @@ def harvest(register_pages: DataFrame, locations: DataFrame, provinces: str | No
     v = v.withColumn("_name_key", business_name_key("name"))
     keep = ["index_no", "place_no", "company_no", "place_url", "company_url", "province", "name", "street", "place",
             "contact", "_allowed"]
-    first = first_per_key(v, ["pc6", "_name_key"], VISIT_ORDER, keep=keep)
+    first = first_per_key(v, ["pc6", "_name_key"], visit_order(), keep=keep)
     tag = F.when(F.col("_allowed").isNotNull(), F.lit("IN-DATASET")).otherwise(F.lit("NOT-IN-DATASET")).alias("tag")
     return _harvest_output(first, ["province", "index_no", "place_no", "company_no", tag])
 
@@ -271,10 +276,10 @@ def merge_into_register(existing: DataFrame, new: DataFrame) -> DataFrame:
     marked with source_file 'harvest'. Re-merging adds nothing."""
     ex_keys = _business_key(existing, "postcode", "naam_manege").select("_pc", "_nm").distinct()
     fresh = _business_key(new, "postcode", "naam_manege").join(ex_keys, ["_pc", "_nm"], "left_anti")
-    fresh = first_per_key(fresh, ["_pc", "_nm"], VISIT_ORDER,
+    fresh = first_per_key(fresh, ["_pc", "_nm"], visit_order(),
                           keep=[*REGISTER_COLUMNS, "index_no", "place_no", "company_no"])
     start = existing.select(F.coalesce(F.max("seq"), F.lit(0))).scalar() + 1
-    numbered = number_rows(fresh, VISIT_ORDER, start, out="seq")
+    numbered = number_rows(fresh, visit_order(), start, out="seq")
     added = numbered.select("seq", F.lit("harvest").alias("source_file"), *REGISTER_COLUMNS)
     return existing.select("seq", "source_file", *REGISTER_COLUMNS).unionByName(added)
 
@@ -291,7 +296,7 @@ def diff_register(old: DataFrame, new: DataFrame) -> DataFrame:
     (new, first per key in visit order): new, gone, changed or same."""
     o = first_per_key(_business_key(old, "postcode", "naam_manege"), ["_pc", "_nm"], [F.col("seq")],
                       keep=["seq", "straat_en_huisnummer", "plaats", "telefoonnummer"])
-    n = first_per_key(_business_key(new, "postcode", "naam_manege"), ["_pc", "_nm"], VISIT_ORDER,
+    n = first_per_key(_business_key(new, "postcode", "naam_manege"), ["_pc", "_nm"], visit_order(),
                       keep=["company_url", "straat_en_huisnummer", "plaats", "telefoonnummer"])
     o = o.select("_pc", "_nm", F.col("seq").alias("old_seq"),
                  *[F.col(c).alias("o_" + c) for c in ["straat_en_huisnummer", "plaats", "telefoonnummer"]])

@@ -131,7 +131,7 @@ def directory_records(directory_pages: DataFrame) -> DataFrame:
     tel = P.first_link(lambda h: h.startswith("tel:"))
     return parsed.select(
         "page_id", "url",
-        F.size(F.filter(P.NODES, lambda n: n["tag"].eqNullSafe("h1"))).cast("int").alias("h1_count"),
+        F.size(F.filter(P.nodes_col(), lambda n: n["tag"].eqNullSafe("h1"))).cast("int").alias("h1_count"),
         F.when(h1.isNotNull(), utrim(P.raw_text_of(h1))).alias("name"),
         "pc6", "street", "place",
         F.when(tel.isNotNull(), utrim(P.raw_text_of(tel))).alias("phone"))
@@ -181,7 +181,7 @@ def _block_struct(b, with_fields: bool):
     fields = [b["pos"].alias("pos"), b["tag"].alias("tag"), text.alias("text"),
               F.coalesce(F.nullif(b["attrs"]["id"], F.lit("")), F.substring(text, 1, KEY_CHARS)).alias("block_key")]
     if with_fields:
-        inside = F.slice(P.NODES, b["pos"] + 2, b["end_pos"] - b["pos"])
+        inside = F.slice(P.nodes_col(), b["pos"] + 2, b["end_pos"] - b["pos"])
 
         def first_text(tag):
             return F.nullif(P.text_of(F.get(F.filter(inside, lambda x: x["tag"].eqNullSafe(tag)), 0), ""), F.lit(""))
@@ -194,7 +194,7 @@ def _block_struct(b, with_fields: bool):
 def blocks(parsed: DataFrame, with_fields: bool = False) -> DataFrame:
     """Candidate blocks of each page, deduplicated by block key (first in
     group-then-document order), numbered per page."""
-    groups = [F.transform(F.filter(P.NODES, pred), lambda b: _block_struct(b, with_fields)) for _, pred in BLOCK_GROUPS]
+    groups = [F.transform(F.filter(P.nodes_col(), pred), lambda b: _block_struct(b, with_fields)) for _, pred in BLOCK_GROUPS]
     cand = parsed.select("page_id", F.posexplode(F.concat(*groups)).alias("ord", "c"))
     cand = cand.filter(F.col("c.text") != "").select("page_id", "ord", "c.*")
     keep = [c for c in cand.columns if c not in ("page_id", "block_key")]
@@ -211,7 +211,14 @@ def listing_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_block_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name, street, postcode, town and phone read from each listing block."""
-    b = blocks(_register_parsed(spark, data_dir), with_fields=True)
+    return block_fields(_register_parsed(spark, data_dir))
+
+
+def block_fields(parsed: DataFrame) -> DataFrame:
+    """Fields of every listing block of parsed pages: name (first link text,
+    else first non-empty h1, h2, h3, strong, b), street (text before the
+    first postcode), pc6, place (first word after it) and phone."""
+    b = blocks(parsed, with_fields=True)
     b = P._locate(b, "flat", P.PC_TEXT)
     found = F.col("_start") > 0
     m = F.col("_match")
