@@ -60,11 +60,20 @@ def successful(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull())
 
 
-def latest_page_per_url(pages: DataFrame) -> DataFrame:
+def latest_fetch_ids(pages: DataFrame) -> DataFrame:
+    """(url, page_id) of the latest successful fetch of every url, ties broken
+    by the highest page_id. Only narrow columns are shuffled and compared."""
+    ok = successful(pages).select("url", "fetched_at", "page_id")
+    return latest_per_key(ok, ["url"], [F.col("fetched_at"), F.col("page_id")], keep=["page_id"])
+
+
+def latest_page_per_url(pages: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The latest successful fetch of every url (ties: highest page_id); urls
     whose every fetch failed are absent, and a later failure never hides an
-    earlier success. Reduced map-side before the shuffle by url."""
-    return latest_per_key(successful(pages), ["url"], [F.col("fetched_at"), F.col("page_id")])
+    earlier success. The winners are chosen on narrow columns and the pages
+    themselves are kept by a semi-join on page_id, so html is never sorted."""
+    ids = ids if ids is not None else latest_fetch_ids(pages)
+    return successful(pages).join(ids.select("page_id"), "page_id", "left_semi")
 
 
 # --------------------------------------------------------------------------- node helpers

@@ -80,7 +80,7 @@ def place_links_of(latest: DataFrame, index_url: str = INDEX_URL, domain: str =
 def place_province_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place links on the category index pages, labelled with the province
     heading above each."""
-    return place_links_of(P.latest_page_per_url(tables.register_pages(spark, data_dir)))
+    return Crawl(tables.register_pages(spark, data_dir)).place_links()
 
 
 # --------------------------------------------------------------------------- place pages
@@ -102,38 +102,80 @@ def detail_links_of(latest: DataFrame, place_urls: DataFrame, site_root: str = S
 
 def detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company detail links on each stored place page, in link order."""
-    latest = P.latest_page_per_url(tables.register_pages(spark, data_dir))
-    return detail_links_of(latest, place_links_of(latest))
+    return Crawl(tables.register_pages(spark, data_dir)).detail_links()
 
 
 # --------------------------------------------------------------------------- visits and records
 
-def visits(register_pages: DataFrame, provinces: str | None = None, max_places: int = 0) -> DataFrame:
+INDEX_PATTERN = rf"^{re.escape(INDEX_URL)}(\?pagina=[0-9]+)?$"
+
+
+class Crawl:
+    """The stored crawl of the first directory, prepared once per job.
+
+    The latest successful fetch of every url is chosen on narrow columns and
+    checkpointed (one row per url); index pages and place pages are parsed
+    once each and their link tables checkpointed, so every branch of a job
+    reads the same small tables instead of re-parsing pages.
+    """
+
+    def __init__(self, register_pages: DataFrame):
+        self.pages = register_pages
+        self.ids = P.latest_fetch_ids(register_pages).checkpoint(eager=True)
+        self.latest = P.latest_page_per_url(register_pages, self.ids)
+        self._places: DataFrame | None = None
+        self._links: DataFrame | None = None
+
+    def require_index(self) -> None:
+        if self.ids.filter(F.col("url").rlike(INDEX_PATTERN)).isEmpty():
+            raise RuntimeError("no index page of the directory has a successful fetch")
+
+    def place_links(self) -> DataFrame:
+        """All place links of the index pages with their province labels."""
+        if self._places is None:
+            self._places = place_links_of(self.latest).checkpoint(eager=True)
+        return self._places
+
+    def available(self, places: DataFrame) -> DataFrame:
+        """Place links whose page has a successful fetch."""
+        return places.join(self.ids.select(F.col("url").alias("place_url")), "place_url", "left_semi")
+
+    def detail_links(self) -> DataFrame:
+        """Company links of every available place page (place_url, link_no, company_url)."""
+        if self._links is None:
+            self._links = detail_links_of(self.latest, self.available(self.place_links())).checkpoint(eager=True)
+        return self._links
+
+    def records(self, company_urls: DataFrame) -> DataFrame:
+        """Company records of the given URLs (column ``company_url``)."""
+        rec = company_records(self.pages, company_urls.select(F.col("company_url").alias("url")), self.ids)
+        return rec.withColumnRenamed("url", "company_url")
+
+
+def visits(crawl: Crawl, provinces: str | None = None, max_places: int = 0) -> DataFrame:
     """Every company visit in harvest order with its record.
 
-    Columns: index_no, place_no, place_url, province, company_no, company_url,
-    place_fetched (always true here), and the record (name, pc6, street,
-    place, contact...). Unavailable place and company pages are skipped; with
-    ``provinces`` only links under wanted headings are followed, and with
-    ``max_places`` only the first that many available place pages.
+    Columns: index_no, place_no, place_url, province, company_no, company_url
+    and the record (name, pc6, street, place, phone, kvk, contact).
+    Unavailable place and company pages are skipped; with ``provinces`` only
+    links under wanted headings are followed, and with ``max_places`` only the
+    first that many available place pages.
     """
-    latest = P.latest_page_per_url(register_pages)
-    if latest.filter(F.col("url").rlike(rf"^{re.escape(INDEX_URL)}(\?pagina=[0-9]+)?$")).isEmpty():
-        raise RuntimeError("no index page of the directory has a successful fetch")
-    places = place_links_of(latest)
+    crawl.require_index()
+    places = crawl.available(crawl.place_links())
     if provinces:
         wanted = [key for key, _ in parse_province_list(provinces)]
         places = places.filter(F.col("province").isin(wanted))
-    places = places.join(latest.select(F.col("url").alias("place_url")), "place_url", "left_semi")
     if max_places:
         places = places.orderBy("index_no", "link_no").limit(max_places)
     places = places.withColumnRenamed("link_no", "place_no")
-    links = detail_links_of(latest, places).withColumnRenamed("link_no", "company_no")
-    records = company_records(register_pages, links.select(F.col("company_url").alias("url")))
-    return places.join(links, "place_url").join(records.withColumnRenamed("url", "company_url"), "company_url")
+    links = crawl.detail_links().join(places.select("place_url").distinct(), "place_url", "left_semi")
+    links = links.withColumnRenamed("link_no", "company_no")
+    records = crawl.records(links)
+    return places.join(links, "place_url").join(records, "company_url")
 
 
-def _harvest_output(kept: DataFrame, extra: list[str]) -> DataFrame:
+def _harvest_output(kept: DataFrame, extra: list) -> DataFrame:
     def ph(c):
         return F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(PLACEHOLDER))
 
@@ -150,23 +192,23 @@ def visit_order() -> list:
     return [F.col(c) for c in VISIT_COLUMNS]
 
 
-def harvest(register_pages: DataFrame, locations: DataFrame, provinces: str | None = None, max_places: int = 0,
-            filter_allowed: bool = True) -> DataFrame:
+def harvest(register_pages: DataFrame | Crawl, locations: DataFrame, provinces: str | None = None,
+            max_places: int = 0, filter_allowed: bool = True) -> DataFrame:
     """Harvested register rows: records with a postcode, kept when it is in the
     locations' allowlist (or all, tagged, with ``filter_allowed=False``), the
     first per postcode and trimmed lower-cased name in visit order, missing
-    values as 'n.v.t.'. Also returns visit columns for ordering."""
-    v = visits(register_pages, provinces, max_places).filter(F.col("pc6").isNotNull())
+    values as 'n.v.t.'. Also returns the visit columns, province and tag."""
+    crawl = register_pages if isinstance(register_pages, Crawl) else Crawl(register_pages)
+    v = visits(crawl, provinces, max_places).filter(F.col("pc6").isNotNull())
     allowed = allowed_postcodes_of(locations).select("pc6", F.lit(True).alias("_allowed"))
     v = v.join(allowed, "pc6", "left")
     if filter_allowed:
         v = v.filter(F.col("_allowed").isNotNull())
     v = v.withColumn("_name_key", business_name_key("name"))
-    keep = ["index_no", "place_no", "company_no", "place_url", "company_url", "province", "name", "street", "place",
-            "contact", "_allowed"]
+    keep = [*VISIT_COLUMNS, "place_url", "company_url", "province", "name", "street", "place", "contact", "_allowed"]
     first = first_per_key(v, ["pc6", "_name_key"], visit_order(), keep=keep)
     tag = F.when(F.col("_allowed").isNotNull(), F.lit("IN-DATASET")).otherwise(F.lit("NOT-IN-DATASET")).alias("tag")
-    return _harvest_output(first, ["province", "index_no", "place_no", "company_no", tag])
+    return _harvest_output(first, ["province", *VISIT_COLUMNS, tag])
 
 
 def harvest_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,16 +239,12 @@ def harvest_register_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame
 
 # --------------------------------------------------------------------------- coverage and summary
 
-def coverage(register_pages: DataFrame, locations: DataFrame) -> DataFrame:
+def coverage(crawl: Crawl, locations: DataFrame) -> DataFrame:
     """Per visited place link: company links, fetched, with postcode, kept."""
-    latest = P.latest_page_per_url(register_pages)
-    places = place_links_of(latest)
-    available = latest.select(F.col("url").alias("place_url"))
-    visited = places.join(available, "place_url", "left_semi")
-    links = detail_links_of(latest, visited)
-    fetched = latest.select(F.col("url").alias("company_url"), F.lit(True).alias("_fetched"))
-    records = company_records(register_pages, links.select(F.col("company_url").alias("url")))
-    records = records.select(F.col("url").alias("company_url"), "pc6")
+    visited = crawl.available(crawl.place_links())
+    links = crawl.detail_links()
+    fetched = crawl.ids.select(F.col("url").alias("company_url"), F.lit(True).alias("_fetched"))
+    records = crawl.records(links).select("company_url", "pc6")
     allowed = allowed_postcodes_of(locations).select("pc6", F.lit(True).alias("_allowed"))
     per_link = (links.join(fetched, "company_url", "left").join(records, "company_url", "left")
                 .join(allowed, "pc6", "left"))
@@ -224,40 +262,40 @@ def coverage(register_pages: DataFrame, locations: DataFrame) -> DataFrame:
 def place_coverage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per visited place page: company links, how many were fetched, had a
     postcode and were kept."""
-    return coverage(tables.register_pages(spark, data_dir), tables.locations(spark, data_dir))
+    return coverage(Crawl(tables.register_pages(spark, data_dir)), tables.locations(spark, data_dir))
 
 
 def harvest_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of a harvest run."""
-    pages = tables.register_pages(spark, data_dir)
+    crawl = Crawl(tables.register_pages(spark, data_dir))
     loc = tables.locations(spark, data_dir)
-    latest = P.latest_page_per_url(pages)
-    cov = coverage(pages, loc)
+    cov = coverage(crawl, loc).checkpoint(eager=True)
     sums = cov.agg(*[F.sum(c).alias(c) for c in ["company_links", "with_postcode", "kept"]])
-    one = spark.range(1)
-    return one.select(
+    return spark.range(1).select(
         loc.select(F.count(F.lit(1))).scalar().alias("input_rows"),
         allowed_postcodes_of(loc).select(F.count(F.lit(1))).scalar().alias("distinct_keys"),
-        place_links_of(latest).select(F.count(F.lit(1))).scalar().alias("place_links"),
+        crawl.place_links().select(F.count(F.lit(1))).scalar().alias("place_links"),
         cov.select(F.count(F.lit(1))).scalar().alias("places_visited"),
         sums.select(F.coalesce("company_links", F.lit(0))).scalar().cast("long").alias("company_links"),
         sums.select(F.coalesce("with_postcode", F.lit(0))).scalar().cast("long").alias("records_with_postcode"),
         sums.select(F.coalesce("kept", F.lit(0))).scalar().cast("long").alias("records_kept"),
-        harvest(pages, loc).select(F.count(F.lit(1))).scalar().alias("output_rows"))
+        harvest(crawl, loc).select(F.count(F.lit(1))).scalar().alias("output_rows"))
 
 
 def missing_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked place and company URLs without a usable stored copy: the list
     to fetch again."""
     pages = tables.register_pages(spark, data_dir)
-    latest = P.latest_page_per_url(pages)
-    places = place_links_of(latest)
-    companies = detail_links_of(latest, places)
+    crawl = Crawl(pages)
+    places = crawl.place_links()
+    companies = crawl.detail_links()
     cands = (places.select(F.col("place_url").alias("url"), F.lit(1).alias("_is_place"))
              .unionByName(companies.select(F.col("company_url").alias("url"), F.lit(0).alias("_is_place"))))
     per_url = cands.groupBy("url").agg(F.count(F.lit(1)).alias("times_linked"), F.max("_is_place").alias("_p"))
-    missing = per_url.join(latest.select("url"), "url", "left_anti")
-    last = latest_per_key(pages, ["url"], [F.col("fetched_at"), F.col("page_id")], keep=["status_code"])
+    missing = per_url.join(crawl.ids.select("url"), "url", "left_anti")
+    fetches = pages.select("url", "fetched_at", "page_id", "status_code").join(missing.select("url"), "url",
+                                                                              "left_semi")
+    last = latest_per_key(fetches, ["url"], [F.col("fetched_at"), F.col("page_id")], keep=["status_code"])
     out = missing.join(last, "url", "left")
     return out.select("url", F.when(F.col("_p") == 1, "place").otherwise("company").alias("kind"),
                       "times_linked", F.col("status_code").alias("last_status"))

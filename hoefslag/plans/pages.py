@@ -99,11 +99,13 @@ def is_company_url(url) -> F.Column:
     return F.size(F.filter(F.split(url_path(url), "/"), lambda s: s != "")) == 2
 
 
-def company_records(register_pages: DataFrame, only_urls: DataFrame | None = None) -> DataFrame:
+def company_records(register_pages: DataFrame, only_urls: DataFrame | None = None,
+                    ids: DataFrame | None = None) -> DataFrame:
     """One business record per company URL, from its latest successful fetch:
     section address with prose fallback per field, and contacts. With
-    ``only_urls`` (a ``url`` column) only those pages are parsed."""
-    latest = P.latest_page_per_url(register_pages).filter(is_company_url(F.col("url")))
+    ``only_urls`` (a ``url`` column) only those pages are parsed; ``ids`` are
+    precomputed latest fetches (``operators.pages.latest_fetch_ids``)."""
+    latest = P.latest_page_per_url(register_pages, ids).filter(is_company_url(F.col("url")))
     if only_urls is not None:
         latest = latest.join(only_urls.select("url").distinct(), "url", "left_semi")
     rec = company_fields(parse_pages(latest.select("page_id", "url", "html")))
