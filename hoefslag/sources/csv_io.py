@@ -16,18 +16,23 @@ from pyspark.sql import functions as F
 REGISTER_HEADER = ["Postcode", "Naam manege", "Straat en huisnummer", "Plaats", "Telefoonnummer (indien beschikbaar)"]
 REGISTER_NAMES = ["postcode", "naam_manege", "straat_en_huisnummer", "plaats", "telefoonnummer"]
 REGISTER_FILE_GLOB = "*_manege.csv"
-BOM = "﻿"
+BOM = "\ufeff"
 
 
 def _reader(spark: SparkSession, sep: str):
+    # An unquoted empty field is null and a quoted one ("") an empty string:
+    # the null marker is set to a character that never occurs in text, so
+    # the empty string no longer doubles as null.
     return (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
             .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8"))
+            .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8")
+            .option("nullValue", "\u0000").option("emptyValue", ""))
 
 
 def read_csv(spark: SparkSession, path: str | Sequence[str], sep: str = ",") -> DataFrame:
-    """Read headed CSV with every column as a string; empty fields are null.
-    A byte-order mark before the first header name is dropped."""
+    """Read headed CSV with every column as a string; empty fields are null
+    and quoted empty fields empty strings. A byte-order mark before the first
+    header name is dropped."""
     df = _reader(spark, sep).csv(path)
     return df.toDF(*[c.lstrip(BOM) for c in df.columns])
 
