@@ -33,7 +33,7 @@ REG_OUT = ["reg_name", "reg_street", "reg_place", "reg_kvk"]
 
 # --------------------------------------------------------------------------- register side
 
-def best_register(register: DataFrame) -> DataFrame:
+def best_register(register: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One register row per normalised (not validated) postcode key ``pc6``.
 
     The winner has the lowest ``naam_manege`` in code-point order, nulls last,
@@ -47,7 +47,8 @@ def best_register(register: DataFrame) -> DataFrame:
         order.append(F.col("seq"))
     order += [F.col(c) for c in ["straat_en_huisnummer", "plaats", "telefoonnummer", "source_file", "postcode"]
               if c in reg.columns]
-    keep = [c for c in ["seq", "source_file", *REGISTER_FIELDS[:3], "telefoonnummer"] if c in reg.columns]
+    wanted = keep if keep is not None else ["seq", "source_file", *REGISTER_FIELDS[:3], "telefoonnummer"]
+    keep = [c for c in wanted if c in reg.columns]
     best = first_per_key(reg, ["pc6"], order, count_as="n_candidates", keep=keep)
     return best.withColumn("kvk", clean_identifier("telefoonnummer")).drop("telefoonnummer")
 
@@ -74,7 +75,7 @@ FROM r WHERE rn = 1
 
 def register_side(register: DataFrame) -> DataFrame:
     """Register winners renamed for enrichment: pc6 and the four reg_ columns."""
-    return best_register(register).select(
+    return best_register(register, keep=REGISTER_FIELDS).select(
         "pc6", F.col("naam_manege").alias("reg_name"), F.col("straat_en_huisnummer").alias("reg_street"),
         F.col("plaats").alias("reg_place"), F.col("kvk").alias("reg_kvk"))
 

@@ -48,26 +48,40 @@ def index_pages(latest: DataFrame, index_url: str = INDEX_URL) -> DataFrame:
                           .otherwise(F.regexp_extract("url", paged, 1).cast("int")))
 
 
-def place_links_of(latest: DataFrame, index_url: str = INDEX_URL, domain: str = SITE_DOMAIN) -> DataFrame:
-    """Place links of the index pages, each with the province of the nearest
-    heading element (h2, h3, h4, strong, b) starting before it.
+def _is_link(n):
+    return n["tag"].eqNullSafe("a") & n["attrs"]["href"].isNotNull()
 
-    Links and headings are exploded in document order and a window over each
-    index page carries the last heading text forward (an as-of match); the
-    text is canonicalised after carrying, so a non-province heading resets the
-    label to null.
-    """
-    parsed = parse_pages(index_pages(latest, index_url).select("index_no", "page_id", "html"))
 
+def _is_heading(n):
+    return F.coalesce(n["tag"].isin(*HEADING_TAGS), F.lit(False))
+
+
+def index_items() -> F.Column:
+    """Links and heading elements of a parsed page in document order, as
+    (pos, is_link, href, heading text)."""
     def item(n):
-        is_link = n["tag"].eqNullSafe("a") & n["attrs"]["href"].isNotNull()
-        is_head = F.coalesce(n["tag"].isin(*HEADING_TAGS), F.lit(False))
-        return F.struct(n["pos"].alias("pos"), is_link.alias("is_link"), n["attrs"]["href"].alias("href"),
-                        F.when(is_head, P.text_of(n, "")).alias("heading"))
-
-    items = F.filter(P.nodes_col(), lambda n: (n["tag"].eqNullSafe("a") & n["attrs"]["href"].isNotNull())
-                     | F.coalesce(n["tag"].isin(*HEADING_TAGS), F.lit(False)))
-    rows = parsed.select("index_no", "page_id", F.explode(F.transform(items, item)).alias("i")).select(
+        return F.struct(n["pos"].alias("pos"), _is_link(n).alias("is_link"), n["attrs"]["href"].alias("href"),
+                        F.when(_is_heading(n), P.text_of(n, "")).alias("heading"))
+
+    return F.transform(F.filter(P.nodes_col(), lambda n: _is_link(n) | _is_heading(n)), item)
+
+
+def own_company_links(url: F.Column, site_root: str = SITE_ROOT) -> F.Column:
+    """Links of a parsed page whose lower-cased path contains '/<slug>/', the
+    slug being the last segment of the page's own URL path: rooted hrefs
+    resolved against the site, first occurrences in document order."""
+    slug = F.lower(F.element_at(F.split(F.regexp_replace(url_path(url), r"^/+|/+$", ""), "/"), -1))
+    needle = F.concat(F.lit("/"), slug, F.lit("/"))
+    hrefs = F.transform(P.links(), lambda n: resolve_rooted(n["attrs"]["href"], site_root))
+    return F.array_distinct(F.filter(hrefs, lambda h: F.lower(url_path(h)).contains(needle)))
+
+
+def place_links_from(index_rows: DataFrame, index_url: str = INDEX_URL, domain: str = SITE_DOMAIN) -> DataFrame:
+    """Place links from index pages' ``items``: each link gets the text of the
+    nearest heading element starting before it, carried forward by a window
+    over the page (an as-of match) and canonicalised after carrying, so a
+    non-province heading resets the label to null."""
+    rows = index_rows.select("index_no", "page_id", F.explode("items").alias("i")).select(
         "index_no", "page_id", "i.*")
     w = Window.partitionBy("page_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rows = (rows.withColumn("link_no", F.sum(F.col("is_link").cast("int")).over(w).cast("int"))
@@ -77,6 +91,14 @@ def place_links_of(latest: DataFrame, index_url: str = INDEX_URL, domain: str =
     return links.select("index_no", "link_no", "place_url", canonical_province("label").alias("province"))
 
 
+def place_links_of(latest: DataFrame, index_url: str = INDEX_URL, domain: str = SITE_DOMAIN) -> DataFrame:
+    """Place links of the index pages among ``latest`` (page_id, url, html),
+    each with the province of the nearest heading (h2, h3, h4, strong, b)
+    starting before it."""
+    parsed = parse_pages(index_pages(latest, index_url).select("index_no", "page_id", "html"))
+    return place_links_from(parsed.select("index_no", "page_id", index_items().alias("items")), index_url, domain)
+
+
 def place_province_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place links on the category index pages, labelled with the province
     heading above each."""
@@ -92,11 +114,8 @@ def detail_links_of(latest: DataFrame, place_urls: DataFrame, site_root: str = S
     places = place_urls.select("place_url").distinct()
     pages = latest.join(places, latest["url"] == places["place_url"], "inner").select("place_url", "page_id", "html")
     parsed = parse_pages(pages)
-    slug = F.lower(F.element_at(F.split(F.regexp_replace(url_path("place_url"), r"^/+|/+$", ""), "/"), -1))
-    parsed = parsed.withColumn("_needle", F.concat(F.lit("/"), slug, F.lit("/")))
-    hrefs = F.transform(P.links(), lambda n: resolve_rooted(n["attrs"]["href"], site_root))
-    kept = F.array_distinct(F.filter(hrefs, lambda h: F.lower(url_path(h)).contains(F.col("_needle"))))
-    out = parsed.select("place_url", F.posexplode(kept).alias("i", "company_url"))
+    out = parsed.select("place_url", F.posexplode(own_company_links(F.col("place_url"), site_root))
+                        .alias("i", "company_url"))
     return out.select("place_url", (F.col("i") + 1).cast("int").alias("link_no"), "company_url")
 
 
@@ -105,24 +124,48 @@ def detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return Crawl(tables.register_pages(spark, data_dir)).detail_links()
 
 
-# --------------------------------------------------------------------------- visits and records
+# --------------------------------------------------------------------------- the crawl, parsed once
 
 INDEX_PATTERN = rf"^{re.escape(INDEX_URL)}(\?pagina=[0-9]+)?$"
+RECORD_COLUMNS = ["name", "pc6", "street", "place", "phone", "kvk", "contact"]
+
+
+def parse_crawl(pages: DataFrame) -> DataFrame:
+    """Parse every successful fetch once into all a harvest needs from it:
+    ``items`` (links and headings, index pages only), ``company_links`` (links
+    under the page's own slug, as on a place page) and the company record
+    (company pages only: two path segments). Each output depends on its page
+    alone, so pages can be parsed as they arrive and their outputs kept by
+    page_id."""
+    from hoefslag.plans.pages import company_fields, is_company_url
+
+    parsed = parse_pages(P.successful(pages).select("page_id", "url", "html"))
+    parsed = (parsed.withColumn("items", F.when(F.col("url").rlike(INDEX_PATTERN), index_items()))
+              .withColumn("company_links", own_company_links(F.col("url"))))
+    rec = company_fields(parsed)
+    company = is_company_url(F.col("url"))
+    fields = {"name": F.col("name"), "pc6": F.coalesce("sec_pc6", "prose_pc6"),
+              "street": F.coalesce("sec_street", "prose_street"), "place": F.coalesce("sec_place", "prose_place"),
+              "phone": F.col("phone"), "kvk": F.col("kvk"), "contact": F.col("contact")}
+    return rec.select("page_id", "url", "items", "company_links", company.alias("is_company"),
+                      *[F.when(company, v).alias(k) for k, v in fields.items()])
 
 
 class Crawl:
     """The stored crawl of the first directory, prepared once per job.
 
     The latest successful fetch of every url is chosen on narrow columns and
-    checkpointed (one row per url); index pages and place pages are parsed
-    once each and their link tables checkpointed, so every branch of a job
-    reads the same small tables instead of re-parsing pages.
+    checkpointed (one row per url); those pages are parsed once (or their
+    outputs are given, e.g. kept from earlier arrivals) and every branch of a
+    job reads the same parsed outputs and small link tables.
     """
 
-    def __init__(self, register_pages: DataFrame):
+    def __init__(self, register_pages: DataFrame, parsed: DataFrame | None = None):
         self.pages = register_pages
         self.ids = P.latest_fetch_ids(register_pages).checkpoint(eager=True)
-        self.latest = P.latest_page_per_url(register_pages, self.ids)
+        if parsed is None:
+            parsed = parse_crawl(P.latest_page_per_url(register_pages, self.ids)).checkpoint(eager=True)
+        self.parsed = parsed.join(self.ids.select("page_id"), "page_id", "left_semi")
         self._places: DataFrame | None = None
         self._links: DataFrame | None = None
 
@@ -133,7 +176,10 @@ class Crawl:
     def place_links(self) -> DataFrame:
         """All place links of the index pages with their province labels."""
         if self._places is None:
-            self._places = place_links_of(self.latest).checkpoint(eager=True)
+            idx = self.parsed.filter(F.col("items").isNotNull()).withColumn(
+                "index_no", F.when(F.col("url") == INDEX_URL, F.lit(1))
+                .otherwise(F.regexp_extract("url", r"\?pagina=([0-9]+)$", 1).cast("int")))
+            self._places = place_links_from(idx).checkpoint(eager=True)
         return self._places
 
     def available(self, places: DataFrame) -> DataFrame:
@@ -143,13 +189,18 @@ class Crawl:
     def detail_links(self) -> DataFrame:
         """Company links of every available place page (place_url, link_no, company_url)."""
         if self._links is None:
-            self._links = detail_links_of(self.latest, self.available(self.place_links())).checkpoint(eager=True)
+            places = self.available(self.place_links()).select("place_url").distinct()
+            pages = self.parsed.join(places, self.parsed["url"] == places["place_url"], "inner")
+            out = pages.select("place_url", F.posexplode("company_links").alias("i", "company_url"))
+            self._links = out.select("place_url", (F.col("i") + 1).cast("int").alias("link_no"),
+                                     "company_url").checkpoint(eager=True)
         return self._links
 
     def records(self, company_urls: DataFrame) -> DataFrame:
         """Company records of the given URLs (column ``company_url``)."""
-        rec = company_records(self.pages, company_urls.select(F.col("company_url").alias("url")), self.ids)
-        return rec.withColumnRenamed("url", "company_url")
+        rec = self.parsed.filter("is_company").join(
+            company_urls.select(F.col("company_url").alias("url")).distinct(), "url", "left_semi")
+        return rec.select(F.col("url").alias("company_url"), "page_id", *RECORD_COLUMNS)
 
 
 def visits(crawl: Crawl, provinces: str | None = None, max_places: int = 0) -> DataFrame:

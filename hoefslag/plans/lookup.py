@@ -19,7 +19,8 @@ from hoefslag.functions.text import strip_ws, utrim
 from hoefslag.operators.dedupe import latest_per_key
 from hoefslag.operators.linking import left_join_unique
 from hoefslag.plans.columns import column_at
-from hoefslag.plans.pages import directory_records, search_hits
+from hoefslag.operators import pages as P
+from hoefslag.plans.pages import is_detail_url, latest_search_ids, parse_directory
 from hoefslag.sources import tables
 
 STATUSES = ["matched", "mismatch", "no_link", "not_found", "error"]
@@ -37,33 +38,53 @@ def requests_of(locations: DataFrame) -> DataFrame:
     return req.withColumn("key", strip_ws("request"))
 
 
+class Directory:
+    """The stored crawl of the second directory, prepared once per job: the
+    latest successful search page per key and detail page per url are chosen
+    on narrow columns, and only those pages are parsed, once (or their parse
+    outputs are given, e.g. kept from earlier arrivals)."""
+
+    def __init__(self, directory_pages: DataFrame, parsed: DataFrame | None = None):
+        ok = P.successful(directory_pages)
+        self.search_ids = latest_search_ids(directory_pages)
+        self.detail_ids = P.latest_fetch_ids(ok.filter(is_detail_url(F.col("url"))))
+        if parsed is None:
+            ids = self.search_ids.select("page_id").unionByName(self.detail_ids.select("page_id"))
+            parsed = parse_directory(directory_pages.join(ids, "page_id", "left_semi"))
+        self.parsed = parsed
+
+    def outcomes(self) -> DataFrame:
+        """One outcome per searched key: status, the reason of an error, and
+        the matched record's fields."""
+        hits = self.search_ids.join(self.parsed.select("page_id", "not_found", "n_hits", "first_hit_url"), "page_id")
+        details = self.detail_ids.select("page_id").join(self.parsed, "page_id").select(
+            F.col("url").alias("first_hit_url"), "h1_count", F.col("name").alias("d_name"),
+            F.col("pc6").alias("d_pc6"), F.col("street").alias("d_street"), F.col("place").alias("d_place"),
+            F.col("phone").alias("d_phone"), F.lit(True).alias("_detail"))
+        j = hits.join(details, "first_hit_url", "left")
+        status = (F.when(F.col("not_found"), "not_found")
+                  .when(F.col("n_hits") == 0, "no_link")
+                  .when(F.col("_detail").isNull() | (F.col("h1_count") != 1), "error")
+                  .when(F.col("d_pc6").isNull() | (F.col("d_pc6") != F.col("key")), "mismatch")
+                  .otherwise("matched"))
+        reason = (F.when(F.col("not_found") | (F.col("n_hits") == 0), F.lit(None))
+                  .when(F.col("_detail").isNull(), "detail_unavailable")
+                  .when(F.col("h1_count") != 1, "bad_heading"))
+        j = j.withColumn("status", status).withColumn("reason", F.when(F.col("status") == "error", reason))
+        matched = F.col("status") == "matched"
+        return j.select("key", "status", "reason", *[F.when(matched, F.col("d_" + f)).alias(f) for f in FIELDS])
+
+
 def outcomes(directory_pages: DataFrame) -> DataFrame:
-    """One outcome per searched key: status, the reason of an error, and the
-    matched record's fields."""
-    hits = search_hits(directory_pages)
-    details = directory_records(directory_pages).select(
-        F.col("url").alias("first_hit_url"), "h1_count", F.col("name").alias("d_name"),
-        F.col("pc6").alias("d_pc6"), F.col("street").alias("d_street"), F.col("place").alias("d_place"),
-        F.col("phone").alias("d_phone"), F.lit(True).alias("_detail"))
-    j = hits.join(details, "first_hit_url", "left")
-    status = (F.when(F.col("not_found"), "not_found")
-              .when(F.col("n_hits") == 0, "no_link")
-              .when(F.col("_detail").isNull() | (F.col("h1_count") != 1), "error")
-              .when(F.col("d_pc6").isNull() | (F.col("d_pc6") != F.col("key")), "mismatch")
-              .otherwise("matched"))
-    reason = (F.when(F.col("not_found") | (F.col("n_hits") == 0), F.lit(None))
-              .when(F.col("_detail").isNull(), "detail_unavailable")
-              .when(F.col("h1_count") != 1, "bad_heading"))
-    j = j.withColumn("status", status).withColumn("reason", F.when(F.col("status") == "error", reason))
-    matched = F.col("status") == "matched"
-    return j.select("key", "status", "reason",
-                    *[F.when(matched, F.col("d_" + f)).alias(f) for f in FIELDS])
-
-
-def lookup(locations: DataFrame, directory_pages: DataFrame) -> DataFrame:
+    """One outcome per searched key (see ``Directory.outcomes``)."""
+    return Directory(directory_pages).outcomes()
+
+
+def lookup(locations: DataFrame, directory_pages: DataFrame | Directory) -> DataFrame:
     """One row per request: location_id, request, key, status, reason and the
     matched fields. Requests whose key has no search page end as 'error'."""
-    out = left_join_unique(requests_of(locations), outcomes(directory_pages).withColumnRenamed("key", "_k"),
+    d = directory_pages if isinstance(directory_pages, Directory) else Directory(directory_pages)
+    out = left_join_unique(requests_of(locations), d.outcomes().withColumnRenamed("key", "_k"),
                            F.col("key"), "_k", ["status", "reason", *FIELDS])
     return (out.withColumn("reason", F.when(F.col("status").isNull(), F.lit("no_search_page"))
                            .otherwise(F.col("reason")))

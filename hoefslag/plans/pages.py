@@ -123,20 +123,42 @@ def company_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- second directory
 
+def detail_fields(parsed: DataFrame) -> DataFrame:
+    """Add the detail-page fields to parsed directory pages: h1_count, name
+    (trimmed text of the first h1), pc6, street and place from the address
+    lines, phone (text of the first 'tel:' link)."""
+    df = P.add_line_address(parsed.withColumn("_lines", P.address_lines()), "_lines")
+    h1 = P.first_node(lambda n: n["tag"].eqNullSafe("h1"))
+    tel = P.first_link(lambda h: h.startswith("tel:"))
+    return (df.withColumn("h1_count", F.size(F.filter(P.nodes_col(), lambda n: n["tag"].eqNullSafe("h1"))).cast("int"))
+            .withColumn("name", F.when(h1.isNotNull(), utrim(P.raw_text_of(h1))))
+            .withColumn("phone", F.when(tel.isNotNull(), utrim(P.raw_text_of(tel))))
+            .drop("_lines"))
+
+
+def search_fields(parsed: DataFrame) -> DataFrame:
+    """Add the search-page fields: not_found (the page says no business was
+    found), n_hits (links to detail pages, repeats counted) and first_hit_url
+    (the first of them, resolved against the site)."""
+    hits = F.filter(P.links(), lambda n: n["attrs"]["href"].contains(DIRECTORY_DETAIL_PATH))
+    df = parsed.withColumn("_hits", F.transform(hits, lambda n: n["attrs"]["href"]))
+    return (df.withColumn("not_found", P.page_text().contains(NO_RESULTS_TEXT))
+            .withColumn("n_hits", F.size("_hits").cast("long"))
+            .withColumn("first_hit_url", F.when(F.size("_hits") > 0,
+                                                resolve_href(F.get(F.col("_hits"), 0), DIRECTORY_SITE)))
+            .drop("_hits"))
+
+
+def is_detail_url(url) -> F.Column:
+    return url_path(url).startswith(DIRECTORY_DETAIL_PATH)
+
+
 def directory_records(directory_pages: DataFrame) -> DataFrame:
     """Business record of each detail page (latest successful fetch per url
     under the detail path): h1 count and name, address lines, phone link."""
-    latest = P.latest_page_per_url(directory_pages).filter(url_path("url").startswith(DIRECTORY_DETAIL_PATH))
-    parsed = parse_pages(latest.select("page_id", "url", "html")).withColumn("_lines", P.address_lines())
-    parsed = P.add_line_address(parsed, "_lines")
-    h1 = P.first_node(lambda n: n["tag"].eqNullSafe("h1"))
-    tel = P.first_link(lambda h: h.startswith("tel:"))
-    return parsed.select(
-        "page_id", "url",
-        F.size(F.filter(P.nodes_col(), lambda n: n["tag"].eqNullSafe("h1"))).cast("int").alias("h1_count"),
-        F.when(h1.isNotNull(), utrim(P.raw_text_of(h1))).alias("name"),
-        "pc6", "street", "place",
-        F.when(tel.isNotNull(), utrim(P.raw_text_of(tel))).alias("phone"))
+    latest = P.latest_page_per_url(directory_pages).filter(is_detail_url(F.col("url")))
+    out = detail_fields(parse_pages(latest.select("page_id", "url", "html")))
+    return out.select("page_id", "url", "h1_count", "name", "pc6", "street", "place", "phone")
 
 
 def directory_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,20 +166,34 @@ def directory_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory_records(tables.directory_pages(spark, data_dir))
 
 
+def latest_search_ids(directory_pages: DataFrame) -> DataFrame:
+    """(key, page_id) of the latest successful search page per searched key
+    (query postcode without whitespace, upper-cased), on narrow columns."""
+    search = P.successful(directory_pages).filter(F.col("query_postcode").isNotNull())
+    search = search.select(normalize_postcode("query_postcode").alias("key"), "fetched_at", "page_id")
+    return latest_per_key(search, ["key"], [F.col("fetched_at"), F.col("page_id")], keep=["page_id"])
+
+
 def search_hits(directory_pages: DataFrame) -> DataFrame:
     """Per searched postcode key: its latest successful search page, whether it
     found nothing, how many detail links it lists and the first one."""
-    search = P.successful(directory_pages).filter(F.col("query_postcode").isNotNull())
-    search = search.withColumn("key", normalize_postcode("query_postcode"))
-    latest = latest_per_key(search, ["key"], [F.col("fetched_at"), F.col("page_id")], keep=["page_id", "url", "html"])
-    parsed = parse_pages(latest)
-    hits = F.filter(P.links(), lambda n: n["attrs"]["href"].contains(DIRECTORY_DETAIL_PATH))
-    return parsed.select(
-        "key", "page_id",
-        P.page_text().contains(NO_RESULTS_TEXT).alias("not_found"),
-        F.size(hits).cast("long").alias("n_hits"),
-        F.when(F.size(hits) > 0, resolve_href(F.get(hits, 0)["attrs"]["href"], DIRECTORY_SITE))
-        .alias("first_hit_url"))
+    ids = latest_search_ids(directory_pages)
+    pages = directory_pages.select("page_id", "html").join(ids, "page_id", "inner")
+    out = search_fields(parse_pages(pages))
+    return out.select("key", "page_id", "not_found", "n_hits", "first_hit_url")
+
+
+def parse_directory(directory_pages: DataFrame) -> DataFrame:
+    """Parse successful directory pages once into search fields (search pages)
+    and detail fields (detail pages); each depends on its page alone."""
+    parsed = parse_pages(P.successful(directory_pages).select("page_id", "url", "query_postcode", "html"))
+    out = detail_fields(search_fields(parsed))
+    search = F.col("query_postcode").isNotNull()
+    detail = is_detail_url(F.col("url"))
+    return out.select(
+        "page_id", "url",
+        *[F.when(search, F.col(c)).alias(c) for c in ["not_found", "n_hits", "first_hit_url"]],
+        *[F.when(detail, F.col(c)).alias(c) for c in ["h1_count", "name", "pc6", "street", "place", "phone"]])
 
 
 def search_first_hits(spark: SparkSession, data_dir: str) -> DataFrame:
