@@ -41,16 +41,17 @@ def requests_of(locations: DataFrame) -> DataFrame:
 class Directory:
     """The stored crawl of the second directory, prepared once per job: the
     latest successful search page per key and detail page per url are chosen
-    on narrow columns, and only those pages are parsed, once (or their parse
-    outputs are given, e.g. kept from earlier arrivals)."""
+    on narrow columns and checkpointed (one row per key or url), and only
+    those pages are parsed, once (or their parse outputs are given, e.g. kept
+    from earlier arrivals)."""
 
     def __init__(self, directory_pages: DataFrame, parsed: DataFrame | None = None):
         ok = P.successful(directory_pages)
-        self.search_ids = latest_search_ids(directory_pages)
-        self.detail_ids = P.latest_fetch_ids(ok.filter(is_detail_url(F.col("url"))))
+        self.search_ids = latest_search_ids(directory_pages).checkpoint(eager=True)
+        self.detail_ids = P.latest_fetch_ids(ok.filter(is_detail_url(F.col("url")))).checkpoint(eager=True)
         if parsed is None:
             ids = self.search_ids.select("page_id").unionByName(self.detail_ids.select("page_id"))
-            parsed = parse_directory(directory_pages.join(ids, "page_id", "left_semi"))
+            parsed = parse_directory(directory_pages.join(ids, "page_id", "left_semi")).checkpoint(eager=True)
         self.parsed = parsed
 
     def outcomes(self) -> DataFrame:
