@@ -326,11 +326,16 @@ def version_rank(df: DataFrame) -> list:
 
 def current_versions(locations: DataFrame) -> DataFrame:
     """The highest-ranked version of every location_id, plus ``n_versions``
-    (distinct rows of that id). One aggregation keyed by location_id."""
+    (distinct rows of that id).
+
+    The rows are hash-partitioned by location_id once; both the distinct count
+    and the choice of the version then run inside those partitions, so all
+    rows cross the network once (an id has only a few versions, so no
+    partition is hot)."""
     cols = locations.columns
     rank = F.struct(*[t.alias(f"o{i}") for i, t in enumerate(version_rank(locations))],
                     F.struct(*[F.col(c) for c in cols if c != "location_id"]).alias("row"))
-    agg = locations.groupBy("location_id").agg(
+    agg = locations.repartition("location_id").groupBy("location_id").agg(
         F.max(rank).alias("_best"),
         F.count_distinct(F.struct(*[F.col(c) for c in cols])).alias("n_versions"))
     return agg.select("location_id", *[F.col(f"_best.row.{c}").alias(c) for c in cols if c != "location_id"],
