@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hoefslag.session import shared_dir
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], start: Column, out: str = "n") -> DataFrame:
     """Add ``out`` = start, start+1, ... in ``order`` (which must be total).
@@ -17,6 +19,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: Column, out: str
     partition is the running total of the row counts of the partitions before
     it: a table with one row per partition, the only thing broadcast.
     """
+    shared_dir(df.sparkSession)
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     ranged = ranged.withColumn("_part", F.spark_partition_id())

@@ -27,6 +27,7 @@ from hoefslag.operators.numbering import number_rows
 from hoefslag.plans.enrich import allowed_postcodes_of
 from hoefslag.plans.pages import company_records
 from hoefslag.plans.reports import business_name_key
+from hoefslag.session import shared_dir
 from hoefslag.sources import tables
 
 # The category index of the first directory, its site and domain.
@@ -161,6 +162,7 @@ class Crawl:
     """
 
     def __init__(self, register_pages: DataFrame, parsed: DataFrame | None = None):
+        shared_dir(register_pages.sparkSession)
         self.pages = register_pages
         self.ids = P.latest_fetch_ids(register_pages).checkpoint(eager=True)
         if parsed is None:

@@ -21,6 +21,7 @@ from hoefslag.operators.linking import left_join_unique
 from hoefslag.plans.columns import column_at
 from hoefslag.operators import pages as P
 from hoefslag.plans.pages import is_detail_url, latest_search_ids, parse_directory
+from hoefslag.session import shared_dir
 from hoefslag.sources import tables
 
 STATUSES = ["matched", "mismatch", "no_link", "not_found", "error"]
@@ -46,6 +47,7 @@ class Directory:
     from earlier arrivals)."""
 
     def __init__(self, directory_pages: DataFrame, parsed: DataFrame | None = None):
+        shared_dir(directory_pages.sparkSession)
         ok = P.successful(directory_pages)
         self.search_ids = latest_search_ids(directory_pages).checkpoint(eager=True)
         self.detail_ids = P.latest_fetch_ids(ok.filter(is_detail_url(F.col("url")))).checkpoint(eager=True)

@@ -33,20 +33,25 @@ def build_session(app: str = "hoefslag", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and intermediate tables.
 
-    It is the session's ``spark.checkpoint.dir``. When that is unset and Spark
-    runs in local mode, a fresh folder is created and registered; on a cluster
-    the setting is required, since a machine-local folder would be lost.
+    It is the session's ``spark.checkpoint.dir`` (registered with the
+    SparkContext if only the session setting carries it). When that is unset
+    and Spark runs in local mode, a fresh folder is created and registered; on
+    a cluster the setting is required, since a machine-local folder would be
+    lost.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
+    if configured and not current:
+        sc.setCheckpointDir(configured)
+    folder = configured or current
     if folder:
         return folder.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder the whole cluster shares")
     folder = tempfile.mkdtemp(prefix="hoefslag-")
     sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    return sc.getCheckpointDir() or folder
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

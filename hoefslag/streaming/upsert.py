@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from hoefslag.operators.dedupe import latest_per_key
 from hoefslag.plans.enrich import enrich, version_rank
+from hoefslag.session import shared_dir
 
 BUCKETS = 64
 
@@ -35,6 +36,7 @@ def read_target(spark: SparkSession, target: str) -> DataFrame | None:
 def upsert_batch(spark: SparkSession, batch: DataFrame, register: DataFrame, target: str,
                  buckets: int = BUCKETS) -> None:
     """Merge one batch of location rows into the enriched target table."""
+    shared_dir(spark)
     loc_cols = batch.columns
     incoming = enrich(batch, register).withColumn("bucket", bucket_of("location_id", buckets))
     touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]  # at most `buckets` values
