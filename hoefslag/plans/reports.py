@@ -327,3 +327,80 @@ SELECT r.pc6, r.naam_manege AS reg_name, k.naam_manege AS lookup_name, r.plaats
 FROM r JOIN k ON r.pc6 = k.pc6 AND r.rn = 1 AND k.rn = 1
 WHERE r.pc6 IS NOT NULL
 """
+
+
+# --------------------------------------------------------------------------- coverage over time
+
+def match_rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of location records the register enriches, per disposal month,
+    to follow the enrichment's coverage through the year."""
+    loc = tables.locations(spark, data_dir).select(
+        F.trunc("afvoer_datum", "month").alias("month"),
+        valid_pc6(normalize_postcode("postcode_laden")).alias("pc6"))
+    per_key = loc.groupBy("month", "pc6").agg(F.count(F.lit(1)).alias("n"))
+    hits = left_join_unique(per_key, _register_keys(tables.register_rows(spark, data_dir)),
+                            F.col("pc6"), "pc6", ["_hit"])
+    return hits.groupBy("month").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(F.col("pc6").isNotNull(), F.col("n")).otherwise(0)).alias("n_valid"),
+        F.sum(F.when(F.col("_hit"), F.col("n")).otherwise(0)).alias("n_matched"),
+    ).withColumn("match_rate", (F.col("n_matched") / F.col("n_rows")).cast("double"))
+
+
+MATCH_RATE_BY_MONTH_SQL = f"""
+WITH k AS (SELECT DISTINCT {q.norm('postcode')} AS k FROM register_rows),
+l AS (SELECT CAST(date_trunc('month', afvoer_datum) AS DATE) AS month, {q.pc6('postcode_laden')} AS pc6
+      FROM locations)
+SELECT month, count(*) AS n_rows, count(pc6) AS n_valid,
+       count(*) FILTER (WHERE pc6 IS NOT NULL AND pc6 IN (SELECT k FROM k)) AS n_matched,
+       (count(*) FILTER (WHERE pc6 IS NOT NULL AND pc6 IN (SELECT k FROM k)))::DOUBLE / count(*) AS match_rate
+FROM l GROUP BY month
+"""
+
+
+LATE_AFTER_DAYS = 30
+
+
+def late_location_records(spark: SparkSession, data_dir: str, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per disposal month: records, records that reached the export more than
+    ``days`` days after the disposal (UTC date of loaded_at), and the longest
+    delay in days; late records are what an incremental load must still merge."""
+    loc = tables.locations(spark, data_dir)
+    delay = F.datediff(F.to_date("loaded_at"), F.col("afvoer_datum"))
+    out = loc.select(F.trunc("afvoer_datum", "month").alias("month"), delay.alias("delay"))
+    return out.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("delay") > days, True)).alias("n_late"),
+        F.max("delay").cast("int").alias("max_delay_days"))
+
+
+LATE_LOCATION_RECORDS_SQL = """
+WITH l AS (SELECT CAST(date_trunc('month', afvoer_datum) AS DATE) AS month,
+                  date_diff('day', afvoer_datum, CAST(timezone('UTC', loaded_at) AS DATE)) AS delay
+           FROM locations)
+SELECT month, count(*) AS n_rows, count(*) FILTER (WHERE delay > 30) AS n_late,
+       CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM l GROUP BY month
+"""
+
+
+def postcode_changes_in_resends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location ids whose re-sent versions carry different loading postcodes
+    (after normalising), so their enrichment depends on which version is
+    current: distinct versions, distinct postcodes and the postcodes."""
+    loc = tables.locations(spark, data_dir)
+    keyed = loc.repartition("location_id").select(
+        "location_id", F.struct(*[F.col(c) for c in loc.columns]).alias("_row"),
+        normalize_postcode("postcode_laden").alias("pc"))
+    g = keyed.groupBy("location_id").agg(
+        F.count_distinct("_row").alias("n_versions"), F.count_distinct("pc").alias("n_postcodes"),
+        F.array_join(F.array_sort(F.collect_set("pc")), ",").alias("postcodes"))
+    return g.filter(F.col("n_postcodes") >= 2)
+
+
+POSTCODE_CHANGES_IN_RESENDS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM locations)
+SELECT location_id, count(*) AS n_versions, count(DISTINCT {q.norm('postcode_laden')}) AS n_postcodes,
+       string_agg(DISTINCT {q.norm('postcode_laden')}, ',' ORDER BY {q.norm('postcode_laden')}) AS postcodes
+FROM d GROUP BY location_id HAVING count(DISTINCT {q.norm('postcode_laden')}) >= 2
+"""

@@ -20,6 +20,9 @@ CASES = [
     (reports.postcode_kind_counts, reports.POSTCODE_KIND_COUNTS_SQL),
     (reports.pending_lookup_requests, reports.PENDING_LOOKUP_REQUESTS_SQL),
     (reports.register_vs_lookup_agreement, reports.REGISTER_VS_LOOKUP_AGREEMENT_SQL),
+    (reports.match_rate_by_month, reports.MATCH_RATE_BY_MONTH_SQL),
+    (reports.late_location_records, reports.LATE_LOCATION_RECORDS_SQL),
+    (reports.postcode_changes_in_resends, reports.POSTCODE_CHANGES_IN_RESENDS_SQL),
 ]
 
 
