@@ -366,7 +366,9 @@ def late_location_records(spark: SparkSession, data_dir: str, days: int = LATE_A
     ``days`` days after the disposal (UTC date of loaded_at), and the longest
     delay in days; late records are what an incremental load must still merge."""
     loc = tables.locations(spark, data_dir)
-    delay = F.datediff(F.to_date("loaded_at"), F.col("afvoer_datum"))
+    # UTC calendar date of the load, independent of the session's time zone.
+    loaded_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    delay = F.datediff(loaded_day, F.col("afvoer_datum"))
     out = loc.select(F.trunc("afvoer_datum", "month").alias("month"), delay.alias("delay"))
     return out.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_rows"),
