@@ -21,7 +21,7 @@ from hoefslag.functions.postcodes import (
 )
 from hoefslag.functions.regions import canonical_province
 from hoefslag.functions.text import is_blank
-from hoefslag.operators.dedupe import asc_nulls_last, first_per_key, latest_per_key, nulls_lowest
+from hoefslag.operators.dedupe import asc_nulls_last, first_per_key, nulls_lowest
 from hoefslag.operators.linking import fill_blanks, left_join_unique
 from hoefslag.plans import sqlbits as q
 from hoefslag.plans.columns import find_column

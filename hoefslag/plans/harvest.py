@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 
 from hoefslag.functions.postcodes import PLACEHOLDER, normalize_postcode
 from hoefslag.functions.regions import canonical_province, parse_province_list
-from hoefslag.functions.text import utrim
 from hoefslag.functions.urls import resolve_rooted, url_host, url_path
 from hoefslag.operators import pages as P
 from hoefslag.operators.dedupe import first_per_key, latest_per_key
 from hoefslag.operators.html_nodes import parse_pages
 from hoefslag.operators.numbering import number_rows
 from hoefslag.plans.enrich import allowed_postcodes_of
-from hoefslag.plans.pages import company_records
 from hoefslag.plans.reports import business_name_key
 from hoefslag.session import shared_dir
 from hoefslag.sources import tables
