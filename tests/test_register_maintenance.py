@@ -15,6 +15,7 @@ def _existing(spark):
         (5, "a_manege.csv", "1234 ab", " Stal A ", "Weg 1", "Ruinen", "01234567"),
         (9, "b_manege.csv", "5678CD", None, "Weg 2", "Goes", "n.v.t."),
         (7, "b_manege.csv", "1234AB", "stal a", "Weg 9", "Ruinen", "01234567"),
+        (3, "c_manege.csv", "4321XY", "Stal X", "Pad 1", "Tholen", None),
     ], REG)
 
 
@@ -32,8 +33,8 @@ def test_merge_appends_unseen_businesses_in_visit_order(spark):
     existing = _existing(spark)
     merged = merge_into_register(existing, _harvest(spark))
     rows = sorted(tuple(r) for r in merged.collect())
-    assert rows[:3] == sorted(tuple(r) for r in existing.collect())
-    assert rows[3:] == [(10, "harvest", "8888YY", "Stal Y", "Dijk 2", "Yerseke", "n.v.t."),
+    assert rows[:4] == sorted(tuple(r) for r in existing.collect())
+    assert rows[4:] == [(10, "harvest", "8888YY", "Stal Y", "Dijk 2", "Yerseke", "n.v.t."),
                         (11, "harvest", "9999ZZ", "Stal Z", "Dijk 3", "Zierikzee", "07654321")]
     again = merge_into_register(merged, _harvest(spark))
     assert again.count() == merged.count()
@@ -46,4 +47,5 @@ def test_diff_marks_new_gone_changed_and_same(spark):
     assert out[("5678CD", "")] == ("changed", 9, "c5")
     assert out[("8888YY", "stal y")] == ("new", None, "c2")
     assert out[("9999ZZ", "stal z")] == ("new", None, "c3")
-    assert len(out) == 4
+    assert out[("4321XY", "stal x")] == ("gone", 3, None)
+    assert len(out) == 5
