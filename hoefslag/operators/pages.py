@@ -140,14 +140,30 @@ def add_name(df: DataFrame, url: str = "url", out: str = "name") -> DataFrame:
 
 # --------------------------------------------------------------------------- section address
 
+def add_texts(df: DataFrame) -> DataFrame:
+    """Add ``_texts``, the page's visible text nodes, so several rules share one
+    pass over the node array."""
+    return df.withColumn("_texts", texts())
+
+
+def _texts_of(df: DataFrame) -> Column:
+    return F.col("_texts") if "_texts" in df.columns else texts()
+
+
 def add_section_lines(df: DataFrame, out: str = "_lines") -> DataFrame:
     """Add the address lines after the main-branch heading: the 12 visible
     text nodes from the heading's parent on, whitespace-collapsed, blanks
     skipped, up to six lines, stopping before a known next-section heading;
-    null without a heading."""
-    txt = texts()
-    anchor = F.coalesce(F.get(F.filter(txt, lambda t: t["text"].rlike(SECTION_ANCHOR)), 0),
-                        F.get(F.filter(txt, lambda t: t["text"].rlike(SECTION_ANCHOR_LOOSE)), 0))
+    null without a heading.
+
+    The heading followed by whitespace is preferred over the heading at a
+    word boundary; every node of the first kind is also of the second, so
+    one pattern pass finds the candidates and the stricter one picks among
+    them."""
+    txt = _texts_of(df)
+    df = df.withColumn("_anchors", F.filter(txt, lambda t: t["text"].rlike(SECTION_ANCHOR_LOOSE)))
+    cands = F.col("_anchors")
+    anchor = F.coalesce(F.get(F.filter(cands, lambda t: t["text"].rlike(SECTION_ANCHOR)), 0), F.get(cands, 0))
     df = df.withColumn("_anchor_parent", anchor["parent"])
     parent = F.col("_anchor_parent")
     window = F.slice(F.filter(txt, lambda t: t["pos"] > parent), 1, SECTION_WINDOW)
@@ -157,7 +173,7 @@ def add_section_lines(df: DataFrame, out: str = "_lines") -> DataFrame:
     lines = F.col("_cand")
     stop = F.array_position(F.transform(lines, lambda s: s.rlike(SECTION_STOP)), True)
     n = F.least(F.when(stop == 0, F.size(lines)).otherwise(stop - 1), F.lit(SECTION_MAX_LINES))
-    return df.withColumn(out, F.slice(lines, 1, n)).drop("_anchor_parent", "_cand")
+    return df.withColumn(out, F.slice(lines, 1, n)).drop("_anchors", "_anchor_parent", "_cand")
 
 
 def add_section_address(df: DataFrame, lines: str, prefix: str = "") -> DataFrame:
@@ -182,9 +198,11 @@ def add_section_address(df: DataFrame, lines: str, prefix: str = "") -> DataFram
 
 def prose_intro() -> Column:
     """First paragraph longer than 30 characters (space-joined, collapsed),
-    else the page text."""
-    p = first_node(lambda n: (n["tag"].eqNullSafe("p")) & (F.length(collapse_ws(text_of(n, " "))) > 30))
-    return F.coalesce(collapse_ws(text_of(p, " ")), page_text())
+    else the page text. Collapsing never lengthens a text, so the raw length
+    is checked first and only longer paragraphs are collapsed."""
+    paragraphs = F.transform(F.filter(nodes_col(), lambda n: n["tag"].eqNullSafe("p")), lambda n: text_of(n, " "))
+    long_enough = F.filter(paragraphs, lambda t: (F.length(t) > 30) & (F.length(collapse_ws(t)) > 30))
+    return F.coalesce(collapse_ws(F.get(long_enough, 0)), page_text())
 
 
 def _locate(df: DataFrame, text: str, pattern: str) -> DataFrame:
@@ -217,10 +235,11 @@ def add_prose_address(df: DataFrame, intro: str, prefix: str = "") -> DataFrame:
 
 # --------------------------------------------------------------------------- contacts
 
-def phone_of_section() -> Column:
+def phone_of_section(texts_col: Column | None = None) -> Column:
     """Phone in the parent element of the first text node mentioning
-    'telefoonnummer' (comments never count)."""
-    t = F.get(F.filter(texts(), lambda x: x["text"].rlike("(?i)telefoonnummer")), 0)
+    'telefoonnummer' in any (ASCII) case; comments never count."""
+    txt = texts_col if texts_col is not None else texts()
+    t = F.get(F.filter(txt, lambda x: F.lower(x["text"]).contains("telefoonnummer")), 0)
     parent = F.get(nodes_col(), t["parent"])
     return F.regexp_substr(text_of(parent, " "), F.lit(PHONE))
 

@@ -56,11 +56,11 @@ def latest_page_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_fields(parsed: DataFrame) -> DataFrame:
     """All company-page rules on a parsed page table: name; section address
     (sec_*), prose address (prose_*); phone, kvk and contact."""
-    df = P.add_name(parsed)
+    df = P.add_texts(P.add_name(parsed))
     df = P.add_section_address(P.add_section_lines(df), "_lines", prefix="sec_")
     df = P.add_prose_address(df.withColumn("_intro", P.prose_intro()), "_intro", prefix="prose_")
-    df = df.withColumn("phone", P.phone_of_section()).withColumn("kvk", P.kvk_of_text(P.page_text()))
-    return df.withColumn("contact", F.coalesce("phone", "kvk")).drop("_lines", "_intro", "frags", "nodes")
+    df = df.withColumn("phone", P.phone_of_section(F.col("_texts"))).withColumn("kvk", P.kvk_of_text(P.page_text()))
+    return df.withColumn("contact", F.coalesce("phone", "kvk")).drop("_lines", "_intro", "_texts", "frags", "nodes")
 
 
 def _register_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
