@@ -1,6 +1,6 @@
-"""DuckDB SQL fragments for the reference queries that check the jobs.
+"""DuckDB SQL fragments for the queries that state what each job returns.
 
-The reference queries state, in plain SQL over the same tables, what a job
+The queries state, in plain SQL over the same tables, what a job
 returns; tests compare each job with its query. DuckDB's regular expressions
 are RE2, whose ``\\s`` is ASCII, so whitespace is spelled out.
 """

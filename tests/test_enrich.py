@@ -1,4 +1,4 @@
-"""Enrichment jobs against their reference queries, on sf0.01 and the odd tables."""
+"""Enrichment jobs against DuckDB queries stating their results, on sf0.01 and the odd tables."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_query(spark, folder, job, sql):
+def test_matches_duckdb_query(spark, folder, job, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), data_dir, sql)
 
