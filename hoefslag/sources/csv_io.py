@@ -37,37 +37,57 @@ def read_csv(spark: SparkSession, path: str | Sequence[str], sep: str = ",") ->
     return df.toDF(*[c.lstrip(BOM) for c in df.columns])
 
 
-def list_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """Paths of the files in ``folder`` whose name matches ``glob`` (only the
-    listing is read, never the contents)."""
-    listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path")
-    return sorted(r.path for r in listing.collect())
+def list_files(spark: SparkSession, folder: str, glob: str) -> list[tuple[str, str]]:
+    """(path, source name) of every CSV file of ``folder`` whose name matches
+    ``glob``, and of every part file inside a sub-folder whose name matches it
+    (a CSV written by Spark is a folder of part files). Only the listing is
+    read, never the contents."""
+    import fnmatch
+    import posixpath
+
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+               .select("path").collect())
+    root = folder.rstrip("/").split(":", 1)[-1]
+    out = []
+    for r in listing:
+        rel = r.path.split(":", 1)[-1]
+        rel = rel[rel.find(root) + len(root):].lstrip("/") if root in rel else posixpath.basename(rel)
+        parts = rel.split("/")
+        if len(parts) == 1 and fnmatch.fnmatch(parts[0], glob):
+            out.append((r.path, parts[0]))
+        elif len(parts) == 2 and fnmatch.fnmatch(parts[0], glob) and parts[1].endswith(".csv"):
+            out.append((r.path, parts[0]))
+    return sorted(out)
 
 
 def read_register_files(spark: SparkSession, folder: str, glob: str = REGISTER_FILE_GLOB) -> DataFrame:
     """Read every register file of a folder into one table.
 
-    Files are found by name pattern; it is an error if none matches or a file
-    lacks one of the five register header names. Columns are matched by name,
-    in any order, extra columns are ignored. Files sharing a header layout are
-    read together by one scan; the result has ``source_file`` (the file name)
-    and the five register fields, all strings.
+    Files are found by name pattern (plain files, or folders of part files
+    written by Spark); it is an error if none matches or a file lacks one of
+    the five register header names. Columns are matched by name, in any
+    order, extra columns are ignored. Files sharing a header layout are read
+    together by one scan; the result has ``source_file`` (the file or folder
+    name) and the five register fields, all strings.
     """
     files = list_files(spark, folder, glob)
     if not files:
         raise FileNotFoundError(f"no file matching {glob!r} in {folder}")
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
+    for path, _source in files:
         header = tuple(read_csv(spark, path).columns)
         missing = [h for h in REGISTER_HEADER if h not in header]
         if missing:
             raise ValueError(f"{path} lacks the column(s) {missing}")
         layouts.setdefault(header, []).append(path)
+    # One row per listed file: a table whose size is the number of files.
+    sources = spark.createDataFrame(files, "_path string, source_file string")
     out = None
     for paths in layouts.values():
         df = read_csv(spark, paths).select(
-            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_path").alias("_path"),
             *[F.col(f"`{h}`").alias(n) for h, n in zip(REGISTER_HEADER, REGISTER_NAMES)])
+        df = df.join(F.broadcast(sources), "_path").select("source_file", *REGISTER_NAMES)
         out = df if out is None else out.unionByName(df)
     return out
 

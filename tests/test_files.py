@@ -45,3 +45,27 @@ def test_enrich_and_backfill_job(spark):
     assert rows["3"]["pc6"] is None and rows["3"]["name"] is None
     r4 = rows["4"]
     assert (r4["pc6"], r4["name"], r4["kvk"]) == (None, "Stal O", None)
+
+
+def test_harvest_and_lookup_jobs_write_their_files(spark, sf001):
+    from hoefslag.plans import harvest, lookup
+    from hoefslag.sources import tables
+
+    root = tempfile.mkdtemp(prefix="files-")
+    locations_csv = os.path.join(root, "locations_csv")
+    csv_io.write_locations_csv(tables.locations(spark, sf001), locations_csv)
+
+    written = files.harvest_job(spark, tables.register_pages(spark, sf001), locations_csv,
+                                os.path.join(root, "register"), "Noord-Brabant, fryslân, Zeeland", max_places=25)
+    assert [os.path.basename(p) for p in written] == ["noord_brabant_manege.csv", "friesland_manege.csv",
+                                                      "zeeland_manege.csv"]
+    back = csv_io.read_register_files(spark, os.path.join(root, "register"))
+    want = harvest.harvest_register_for_provinces(spark, sf001)
+    assert back.count() == want.count()
+    assert sorted(r.postcode for r in back.collect()) == sorted(r.postcode for r in want.collect())
+
+    out = files.lookup_job(spark, locations_csv, tables.directory_pages(spark, sf001), os.path.join(root, "lookup"))
+    raw = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert all(open(os.path.join(out, f), "rb").read().startswith("﻿Postcode".encode()) for f in raw)
+    legacy = files.read_lookup(spark, out)
+    assert legacy.count() == lookup.lookup_legacy_export(spark, sf001).count()
