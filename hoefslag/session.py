@@ -19,13 +19,37 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for large inputs (tens of terabytes of locations, terabytes of
+# stored pages) on a cluster:
+# * many initial shuffle partitions, coalesced at run time to ~256 MB each;
+# * hot postcodes: a partition over 5x the median and 256 MB is split;
+# * the register side of an enrichment has at most one row per postcode
+#   (bounded by the postcode domain, ~0.5 M real keys, ~100 MB), so the
+#   runtime broadcast limit is raised to 256 MB: when the measured side is
+#   below it the locations are not shuffled at all, above it the join falls
+#   back to sort-merge with skew splitting;
+# * page scans read 64 MB splits and the tokenizer gets Arrow batches of 512
+#   pages, since single pages can be large.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+}
+
+
 def build_session(app: str = "hoefslag", master: str | None = None,
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the settings the jobs expect."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the settings the jobs expect; with
+    ``cluster`` also the settings for large inputs (``CLUSTER_CONF``)."""
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {}), **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
