@@ -72,3 +72,36 @@ def test_title_case_matches_python(spark, words):
     df = spark.createDataFrame([(w,) for w in words], "w string")
     out = [r.t for r in df.select(title_case("w").alias("t")).collect()]
     assert out == [w.title() for w in words]
+
+
+segment = st.from_regex(r"\A[a-zA-Z0-9_\-]{1,8}\Z")
+hosts = st.sampled_from(["www.paardenbedrijven.example", "cdn.paardenbedrijven.example", "Elders.Example"])
+
+
+@st.composite
+def urls(draw):
+    scheme = draw(st.sampled_from(["http", "https"]))
+    path = "/" + "/".join(draw(st.lists(segment, max_size=3)))
+    query = draw(st.sampled_from(["", "?pagina=2", "?q=a/b"]))
+    frag = draw(st.sampled_from(["", "#top"]))
+    return f"{scheme}://{draw(hosts)}{path}{query}{frag}"
+
+
+@SETTINGS
+@given(st.lists(urls(), min_size=1, max_size=30), st.lists(segment, min_size=1, max_size=30))
+def test_url_rules_match_urllib(spark, full, rooted):
+    from urllib.parse import urljoin, urlparse
+
+    from hoefslag.functions.urls import resolve_rooted, url_host, url_path
+
+    base = "https://www.paardenbedrijven.example/fokken-en-houden-van-paarden"
+    hrefs = full + ["/" + s for s in rooted] + ["//cdn.paardenbedrijven.example/" + s for s in rooted]
+    df = spark.createDataFrame([(h,) for h in hrefs], "h string")
+    rows = df.select("h", url_path("h").alias("p"), url_host("h").alias("host"),
+                     resolve_rooted("h", base).alias("r")).collect()
+    for r in rows:
+        want = urljoin(base, r.h) if r.h.startswith("/") else r.h
+        assert r.r == want
+        assert r.p == urlparse(r.h).path
+        if "://" in r.h:
+            assert r.host == urlparse(r.h).hostname
