@@ -26,8 +26,10 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_
     key (``right`` holds at most one row per key) or nulls.
 
     No side is forced to broadcast: adaptive execution broadcasts the right
-    side when its measured size is small and otherwise sort-merge joins with
-    skewed (hot-postcode) partitions split.
+    side when its measured size is small, and otherwise sort-merge joins (a
+    hot key then lands in one partition, because the right side keeps the
+    partitioning of its per-key reduction and run-time skew splitting does
+    not apply).
     """
     jk = "_join_key"
     l = left.withColumn(jk, spread_null_key(left_key))

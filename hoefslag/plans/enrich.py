@@ -6,9 +6,10 @@
 * blank name, street, town and phone fields are then filled, field by field,
   from the second directory's lookup results.
 
-Every join is many-to-one on a postcode key. Hot postcodes and invalid (null)
-keys are handled by adaptive skew splitting and null-key spreading in
-``operators.linking``; per-key reductions aggregate map-side first.
+Every join is many-to-one on a postcode key, and the one-row-per-key side is
+broadcast when its measured size allows (then a hot postcode costs nothing);
+invalid (null) keys are spread over partitions in ``operators.linking``, and
+per-key reductions aggregate map-side first.
 """
 
 from __future__ import annotations

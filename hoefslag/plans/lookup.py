@@ -4,7 +4,7 @@ Each distinct request key is resolved once: its latest successful search page,
 the first detail link, that detail page's record and a postcode check give an
 outcome status. The per-key outcomes (bounded by the number of distinct
 postcodes) are then joined back to every request, so a hot postcode costs one
-resolution and a skew-split join, never a group of its requests in one task.
+resolution, never a group of its requests in one task.
 """
 
 from __future__ import annotations

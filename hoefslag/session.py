@@ -7,7 +7,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast of small
-# join sides, skew splitting of hot postcodes, partition coalescing) and UTC.
+# join sides, skew splitting where both join sides are fresh shuffles,
+# partition coalescing) and UTC.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -27,7 +28,7 @@ DEFAULT_CONF = {
 #   (bounded by the postcode domain, ~0.5 M real keys, ~100 MB), so the
 #   runtime broadcast limit is raised to 256 MB: when the measured side is
 #   below it the locations are not shuffled at all, above it the join falls
-#   back to sort-merge with skew splitting;
+#   back to sort-merge;
 # * page scans read 64 MB splits and the tokenizer gets Arrow batches of 512
 #   pages, since single pages can be large.
 CLUSTER_CONF = {
