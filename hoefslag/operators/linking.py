@@ -1,4 +1,4 @@
-"""Joins that attach register and lookup values to location records."""
+"""Joins that attach the values of one row per key to many rows."""
 
 from __future__ import annotations
 
@@ -9,15 +9,7 @@ from pyspark.sql import functions as F
 
 from hoefslag.functions.text import is_blank
 
-
-def spread_null_key(key: Column) -> Column:
-    """A join key that keeps null keys from piling into one shuffle partition.
-
-    Null never matches, so each null key is replaced by a value no right side
-    holds (a NUL-prefixed random number); the rows then spread over all
-    partitions instead of hashing to the partition of null.
-    """
-    return F.coalesce(key, F.concat(F.lit("\u0000"), (F.rand(17) * 1e9).cast("long").cast("string")))
+HOT_KEYS = 200
 
 
 def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
@@ -25,16 +17,28 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_
     """Many-to-one left equi-join: every left row once, with the right row of its
     key (``right`` holds at most one row per key) or nulls.
 
-    No side is forced to broadcast: adaptive execution broadcasts the right
-    side when its measured size is small, and otherwise sort-merge joins (a
-    hot key then lands in one partition, because the right side keeps the
-    partitioning of its per-key reduction and run-time skew splitting does
-    not apply).
+    The ``HOT_KEYS`` most frequent keys are counted first and their right rows,
+    at most that many, are broadcast. Only the other rows meet in a shuffle, so a
+    key that holds a third of all rows never gathers in one task. Rows that are
+    already matched, and those without a key, take a hash of their own columns as
+    a key nothing matches, which spreads them evenly. That hash is a fixed value
+    of the row, so filters on the result still reach the scan below.
     """
-    jk = "_join_key"
-    l = left.withColumn(jk, spread_null_key(left_key))
-    r = right.select(F.col(right_key).alias(jk), *right_cols)
-    return l.join(r, jk, "left").drop(jk)
+    keyed = left.withColumn("_key", left_key)
+    unique = right.select(F.col(right_key).alias("_right_key"), F.struct(*right_cols).alias("_right"))
+    hot = (keyed.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
+           .orderBy(F.desc("_rows"), "_key").limit(HOT_KEYS).select(F.col("_key").alias("_hot_key")))
+    hot = hot.join(unique, hot["_hot_key"] == unique["_right_key"], "left") \
+        .select("_hot_key", F.col("_right").alias("_hot_right"))
+    met = keyed.join(F.broadcast(hot), F.col("_key") == F.col("_hot_key"), "left")
+    alone = F.col("_hot_key").isNotNull() | F.col("_key").isNull()
+    met = met.withColumn("_spread", F.when(alone, F.xxhash64(*(F.col(f"`{c}`") for c in left.columns))).otherwise(0)) \
+        .withColumn("_key", F.when(~alone, F.col("_key")))
+    unique = unique.withColumn("_right_spread", F.lit(0).cast("long"))
+    joined = met.join(unique, F.col("_key").eqNullSafe(F.col("_right_key"))
+                      & (F.col("_spread") == F.col("_right_spread")), "left")
+    value = F.coalesce("_hot_right", "_right")
+    return joined.select(*(F.col(f"`{c}`") for c in left.columns), *(value[c].alias(c) for c in right_cols))
 
 
 def fill_blanks(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
