@@ -181,9 +181,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str | None = None
     keyed = docs.select(F.coalesce(F.col(id_col).cast("long"), F.raise_error(F.lit("a document has no id")).cast("long"))
                         .alias("id"), F.col(text_col).cast("string").alias("text"))
     parts = keyed.repartitionByRange("id").sortWithinPartitions("id", "text") \
-        .mapInArrow(write, "part long, docs long, ids long").orderBy("part").collect()
+        .mapInArrow(write, "part long, docs long, ids long").collect()
     rows, start = [], 0
-    for row in parts:  # one for each file
+    for row in sorted(parts, key=lambda row: row.part):  # one for each file
         rows.append(Row(**row.asDict(), kind=kind, start=start))
         start += row.ids
     return rows
