@@ -12,11 +12,6 @@ PC6_SHAPE = r"^[0-9]{4}[A-Z]{2}$"
 BE_SHAPE = r"^[0-9]{4}$"
 DE_SHAPE = r"^[0-9]{5}$"
 
-# Postcode patterns used inside page text (ASCII digits, upper-case letters).
-PC_IN_TEXT = r"\b([0-9]{4})\s?([A-Z]{2})\b"
-PC_IN_LINE_LOOSE = r"\b([0-9]{4})\s*([A-Z]{2})\b"
-PHONE_IN_TEXT = r"(?:\+31|0031|0)[1-9][0-9](?:[\s-]?[0-9]){7,8}\b"
-KVK_IN_TEXT = r"(?i)kvk\s*nummer[:\s]*([0-9]{6,10})"
 KVK_SHAPE = r"^[0-9]{6,10}$"
 
 # Texts the second directory's legacy files put in the name field instead of a
@@ -50,11 +45,6 @@ def valid_pc6(clean: Column | str) -> Column:
     return F.when(clean.rlike(PC6_SHAPE), clean)
 
 
-def pc6_of(raw: Column | str) -> Column:
-    """Normalise a raw postcode and keep it only if it is a valid PC6."""
-    return valid_pc6(normalize_postcode(raw))
-
-
 def clean_identifier(c: Column | str) -> Column:
     """Drop one trailing '.0' (left by a float round trip), then trim.
 

@@ -38,23 +38,12 @@ def canonical_province(c: Column | str) -> Column:
     return out
 
 
+PROVINCE_OF = {spelling: name for name, spellings in PROVINCE_ALIASES for spelling in spellings}
+
+
 def parse_province_list(text: str | None) -> list[tuple[str, list[str]]]:
-    """Parse a wanted-province option such as 'Zuid-Holland, Utrecht'.
-
-    Items are split on commas, trimmed and lower-cased. An item equal to a
-    province or one of its aliases becomes that province with all its aliases;
-    any other item is kept as written and is its own only alias. Returns
-    (item, aliases) pairs without repeats, in first-seen order.
-    """
-    if not text:
-        return []
-    out: dict[str, list[str]] = {}
-    for raw in text.split(","):
-        item = raw.strip().lower()
-        for key, aliases in PROVINCE_ALIASES:
-            if item == key or item in aliases:
-                out.setdefault(key, aliases)
-                break
-        else:
-            out.setdefault(item, [item])
-    return list(out.items())
+    """Wanted provinces from text such as 'Zuid-Holland, Utrecht', each once, with
+    all spellings to look for. A name that is no province stands for itself."""
+    names = [part.strip().lower() for part in text.split(",")] if text else []
+    wanted = dict.fromkeys(PROVINCE_OF.get(name, name) for name in names)
+    return [(name, dict(PROVINCE_ALIASES).get(name, [name])) for name in wanted]

@@ -40,15 +40,6 @@ def is_blank(c: Column | str) -> Column:
     return c.isNull() | (utrim(c) == "")
 
 
-def nonblank_or_null(c: Column | str) -> Column:
-    c = col(c)
-    return F.when(~is_blank(c), c)
-
-
-def empty_to_null(c: Column | str) -> Column:
-    return F.nullif(col(c), F.lit(""))
-
-
 def title_case(c: Column | str) -> Column:
     """Title case: a letter at the start or after a non-letter is upper-cased,
     every other letter lower-cased (``stal de 4winden`` -> ``Stal De 4Winden``).
@@ -70,8 +61,3 @@ def starts_with_any(c: Column | str, prefixes: list[str]) -> Column:
     for p in prefixes:
         out = out | c.startswith(p)
     return out
-
-
-def sql_str(s: str) -> str:
-    """Quote a Python string as a Spark SQL string literal."""
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"

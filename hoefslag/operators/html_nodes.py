@@ -141,11 +141,12 @@ class _TreeBuilder(HTMLParser):
     def unknown_decl(self, data):
         self._flush()
 
+    def parse_marked_section(self, i, report=1):
+        """Browsers read marked sections outside of SVG and MathML as comments."""
+        return self.parse_bogus_comment(i, report)
+
     def finish(self) -> tuple[list[str], list[dict]]:
-        try:
-            self.close()
-        except Exception:
-            pass
+        self.close()
         self._flush()
         for j in reversed(self.stack):
             self._close(j)
@@ -156,10 +157,7 @@ class _TreeBuilder(HTMLParser):
 def parse_html(html: str) -> tuple[list[str], list[dict]]:
     """Fragments and nodes of one page (see the module docstring)."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-    except Exception:
-        pass
+    builder.feed(html)
     return builder.finish()
 
 
@@ -186,18 +184,6 @@ def _parse_batches(batches, keep: list[str], html_col: str):
         yield pa.RecordBatch.from_arrays(cols, names=[*keep, "frags", "nodes"])
 
 
-def spread_small_input(pages: DataFrame) -> DataFrame:
-    """Give the tokenizer every core when the pages come from fewer files than
-    the cluster has cores (a small table, often a single row group, is read by
-    one task): spread the rows round-robin. A large crawl spans many files and
-    passes unchanged, so no shuffle of the crawl is added at scale. Only the
-    file listing is consulted, never the data."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if len(pages.inputFiles()) < cores:
-        return pages.repartition(cores)
-    return pages
-
-
 def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Replace the ``html`` column of a page table by ``frags`` and ``nodes``.
 
@@ -208,7 +194,6 @@ def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
     from hoefslag.session import ship_package
 
     ship_package(pages.sparkSession)
-    pages = spread_small_input(pages)
     keep = [c for c in pages.columns if c != html_col]
     schema = T.StructType([f for f in pages.schema.fields if f.name != html_col] + [
         T.StructField("frags", T.ArrayType(T.StringType())),

@@ -34,7 +34,6 @@ PHONE = r"(?U)(?:\+31|0031|0)[1-9][0-9](?:[\s-]?[0-9]){7,8}\b"
 KVK = r"(?iU)kvk\s*nummer[:\s]*([0-9]{6,10})"
 # Street and number ending right before a postcode, e.g. "Dorpsweg 12 a".
 STREET_CHARS = "A-Za-zÀ-ÖØ-öø-ÿ' .-"
-STREET = rf"([{STREET_CHARS}]+[0-9]+[A-Za-z0-9\- ]*)$"
 # The same pattern read backwards, anchored at the start of the reversed text:
 # one anchored attempt instead of a search from every start position.
 STREET_REVERSED = rf"^([A-Za-z0-9\- ]*[0-9]+[{STREET_CHARS}]+)"
@@ -205,23 +204,22 @@ def prose_intro() -> Column:
     return F.coalesce(collapse_ws(F.get(long_enough, 0)), page_text())
 
 
-def _locate(df: DataFrame, text: str, pattern: str) -> DataFrame:
-    """Add ``_start`` (1-based start of the first match, 0 if none) and
-    ``_match`` (its text) of ``pattern`` in column ``text``."""
-    return (df.withColumn("_start", F.regexp_instr(F.col(text), F.lit(pattern)))
-            .withColumn("_match", F.regexp_substr(F.col(text), F.lit(pattern))))
+def cut_at(df: DataFrame, text: str, pattern: str) -> DataFrame:
+    """Cut column ``text`` at the first match of ``pattern`` into ``_match`` and the
+    text ``_left`` and ``_right`` of it; all three are null if nothing matches."""
+    match = F.regexp_substr(F.col(text), F.lit(pattern))
+    sides = F.when(match.isNotNull(), F.split(F.col(text), pattern, 2))
+    return df.withColumns({"_match": match, "_left": F.get(sides, 0), "_right": F.get(sides, 1)})
 
 
 def add_prose_address(df: DataFrame, intro: str, prefix: str = "") -> DataFrame:
     """Add (pc6, street, place) from an introductory sentence: the first
     postcode; the street and number right before it; the first word after
     ' te ' behind it."""
-    df = _locate(df, intro, PC_TEXT)
-    found = F.col("_start") > 0
+    df = cut_at(df, intro, PC_TEXT)
     m = F.col("_match")
-    df = df.withColumn("_before", F.when(found, collapse_ws(F.substring(F.col(intro), F.lit(1), F.col("_start") - 1))))
-    df = df.withColumn("_after", F.when(found, collapse_ws(
-        F.substring(F.col(intro), F.col("_start") + F.length(m), 1 << 30))))
+    found = m.isNotNull()
+    df = df.withColumns({"_before": collapse_ws("_left"), "_after": collapse_ws("_right")})
     te = F.regexp_extract(F.col("_after"), PLACE_AFTER_TE, 1)
     df = df.withColumn("_te", F.when(found & (te != ""), te))
     street_rev = F.regexp_extract(F.reverse(F.col("_before")), STREET_REVERSED, 1)
@@ -230,7 +228,7 @@ def add_prose_address(df: DataFrame, intro: str, prefix: str = "") -> DataFrame:
         F.when(found, F.concat(F.regexp_extract(m, PC_TEXT, 1), F.regexp_extract(m, PC_TEXT, 2))).alias(prefix + "pc6"),
         F.nullif(collapse_ws(F.reverse(street_rev)), F.lit("")).alias(prefix + "street"),
         F.nullif(collapse_ws(F.get(F.split(utrim(F.col("_te")), r"(?U)\s+"), 0)), F.lit("")).alias(prefix + "place"),
-    ).drop("_start", "_match", "_before", "_after", "_te")
+    ).drop("_match", "_left", "_right", "_before", "_after", "_te")
 
 
 # --------------------------------------------------------------------------- contacts
@@ -273,9 +271,9 @@ def add_line_address(df: DataFrame, lines: str) -> DataFrame:
     zi = F.array_position(F.transform(F.col(lines), lambda s: s.rlike(PC_LINE)), True)
     df = df.withColumn("_zi", zi.cast("int"))
     df = df.withColumn("_zl", F.when(F.col("_zi") > 0, F.get(F.col(lines), F.col("_zi") - 1)))
-    df = _locate(df, "_zl", PC_LINE)
+    df = cut_at(df, "_zl", PC_LINE)
     m = F.col("_match")
-    df = df.withColumn("_after", utrim(F.substring(F.col("_zl"), F.col("_start") + F.length(m), 1 << 30)))
+    df = df.withColumn("_after", utrim(F.col("_right")))
     return df.select(
         "*",
         F.when(F.col("_zi") > 0, F.concat(F.regexp_extract(m, PC_LINE, 1), F.regexp_extract(m, PC_LINE, 2)))
@@ -283,7 +281,7 @@ def add_line_address(df: DataFrame, lines: str) -> DataFrame:
         F.when(F.col("_zi") > 1, F.get(F.col(lines), F.col("_zi") - 2)).alias("street"),
         F.when((F.col("_zi") > 0) & (F.col("_after") != ""), F.element_at(F.split(F.col("_after"), r"(?U)\s+"), -1))
         .alias("place"),
-    ).drop("_zi", "_zl", "_start", "_match", "_after")
+    ).drop("_zi", "_zl", "_match", "_left", "_right", "_after")
 
 
 def first_link(pred) -> Column:

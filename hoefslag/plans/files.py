@@ -29,9 +29,12 @@ def read_locations(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
-    """A legacy lookup file (',' with a byte-order mark) in register field names."""
+    """A legacy lookup file (',' with a byte-order mark) in register field names.
+    Columns are found by their header, in any order; one that is missing is an error."""
     df = csv_io.read_csv(spark, path, sep=",")
-    return df.toDF(*csv_io.REGISTER_NAMES)
+    if missing := set(csv_io.REGISTER_HEADER) - set(df.columns):
+        raise ValueError(f"{path} lacks the column(s) {sorted(missing)}")
+    return df.select(*(df[f"`{h}`"].alias(n) for h, n in zip(csv_io.REGISTER_HEADER, csv_io.REGISTER_NAMES, strict=True)))
 
 
 def enrich_locations_job(spark: SparkSession, locations_csv: str, register_dir: str, out: str) -> str:

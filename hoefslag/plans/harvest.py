@@ -38,15 +38,6 @@ REGISTER_COLUMNS = ["postcode", "naam_manege", "straat_en_huisnummer", "plaats",
 
 # --------------------------------------------------------------------------- index pages
 
-def index_pages(latest: DataFrame, index_url: str = INDEX_URL) -> DataFrame:
-    """Index pages among the latest successful fetches, numbered: the base
-    URL is 1, '<base>?pagina=N' is N."""
-    paged = rf"^{re.escape(index_url)}\?pagina=([0-9]+)$"
-    idx = latest.filter((F.col("url") == index_url) | F.col("url").rlike(paged))
-    return idx.withColumn("index_no", F.when(F.col("url") == index_url, F.lit(1))
-                          .otherwise(F.regexp_extract("url", paged, 1).cast("int")))
-
-
 def _is_link(n):
     return n["tag"].eqNullSafe("a") & n["attrs"]["href"].isNotNull()
 
@@ -90,34 +81,14 @@ def place_links_from(index_rows: DataFrame, index_url: str = INDEX_URL, domain:
     return links.select("index_no", "link_no", "place_url", canonical_province("label").alias("province"))
 
 
-def place_links_of(latest: DataFrame, index_url: str = INDEX_URL, domain: str = SITE_DOMAIN) -> DataFrame:
-    """Place links of the index pages among ``latest`` (page_id, url, html),
-    each with the province of the nearest heading (h2, h3, h4, strong, b)
-    starting before it."""
-    parsed = parse_pages(index_pages(latest, index_url).select("index_no", "page_id", "html"))
-    return place_links_from(parsed.select("index_no", "page_id", index_items().alias("items")), index_url, domain)
-
-
 def place_province_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place links on the category index pages, labelled with the province
-    heading above each."""
-    return Crawl(tables.register_pages(spark, data_dir)).place_links()
+    heading above each. Only index pages are parsed."""
+    return Crawl(tables.register_pages(spark, data_dir).filter(F.col("url").rlike(INDEX_PATTERN))).place_links()
 
 
 # --------------------------------------------------------------------------- place pages
 
-def detail_links_of(latest: DataFrame, place_urls: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
-    """Company links on each place page (latest successful fetch of the exact
-    place URL): hrefs whose lower-cased path contains '/<place slug>/', rooted
-    hrefs resolved against the site, later repeats dropped, numbered."""
-    places = place_urls.select("place_url").distinct()
-    pages = latest.join(places, latest["url"] == places["place_url"], "inner").select("place_url", "page_id", "html")
-    parsed = parse_pages(pages)
-    out = parsed.select("place_url", F.posexplode(own_company_links(F.col("place_url"), site_root))
-                        .alias("i", "company_url"))
-    return out.select("place_url", (F.col("i") + 1).cast("int").alias("link_no"), "company_url")
-
-
 def detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company detail links on each stored place page, in link order."""
     return Crawl(tables.register_pages(spark, data_dir)).detail_links()
@@ -176,9 +147,10 @@ class Crawl:
     def place_links(self) -> DataFrame:
         """All place links of the index pages with their province labels."""
         if self._places is None:
+            # A page number too large for an integer names no page of the index.
             idx = self.parsed.filter(F.col("items").isNotNull()).withColumn(
                 "index_no", F.when(F.col("url") == INDEX_URL, F.lit(1))
-                .otherwise(F.regexp_extract("url", r"\?pagina=([0-9]+)$", 1).cast("int")))
+                .otherwise(F.regexp_extract("url", r"\?pagina=([0-9]+)$", 1).try_cast("int"))).dropna(subset="index_no")
             self._places = place_links_from(idx).checkpoint(eager=True)
         return self._places
 

@@ -257,11 +257,10 @@ def block_fields(parsed: DataFrame) -> DataFrame:
     else first non-empty h1, h2, h3, strong, b), street (text before the
     first postcode), pc6, place (first word after it) and phone."""
     b = blocks(parsed, with_fields=True)
-    b = P._locate(b, "flat", P.PC_TEXT)
-    found = F.col("_start") > 0
+    b = P.cut_at(b, "flat", P.PC_TEXT)
     m = F.col("_match")
-    before = F.regexp_replace(F.substring(F.col("flat"), F.lit(1), F.col("_start") - 1), EDGE_CHARS, "")
-    after = F.regexp_replace(F.substring(F.col("flat"), F.col("_start") + F.length(m), 1 << 30), EDGE_CHARS, "")
+    found = m.isNotNull()
+    before, after = (F.regexp_replace(side, EDGE_CHARS, "") for side in ("_left", "_right"))
     b = b.withColumn("_after", F.when(found, after))
     token = F.regexp_replace(F.get(F.split(F.col("_after"), " "), 0), r"^,+|,+\z", "")
     return b.select(

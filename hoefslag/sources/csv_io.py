@@ -20,11 +20,12 @@ BOM = "\ufeff"
 
 
 def _reader(spark: SparkSession, sep: str):
-    # An unquoted empty field is null and a quoted one ("") an empty string:
+    # Quoted fields may hold line breaks, so a file is read by one task; large
+    # tables should come in many files. An unquoted empty field is null and a quoted one ("") an empty string:
     # the null marker is set to a character that never occurs in text, so
     # the empty string no longer doubles as null.
     return (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-            .option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
+            .option("multiLine", True).option("inferSchema", False).option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).option("encoding", "UTF-8")
             .option("nullValue", "\u0000").option("emptyValue", ""))
 

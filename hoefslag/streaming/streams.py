@@ -14,7 +14,7 @@ duplicates rows:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,31 +41,11 @@ def enrich_stream(spark: SparkSession, source: str, schema: StructType, register
     return writer.start(sink)
 
 
-def republish_stream(spark: SparkSession, source: str, schema: StructType, store: str, checkpoint: str,
-                     compute: Callable[[DataFrame], DataFrame | None], available_now: bool = True) -> StreamingQuery:
-    """Accumulate arriving rows and publish ``compute(all rows so far)``.
-
-    Micro-batch ``b`` writes its rows to ``store/input/batch=b`` and the result
-    to ``store/output/version=b``, both with overwrite, so a replayed batch
-    rewrites the same folders with the same content."""
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/input/batch={batch_id}")
-        arrived = spark.read.schema(schema).parquet(f"{store}/input/batch=*")
-        result = compute(arrived)
-        if result is not None:
-            result.write.mode("overwrite").parquet(f"{store}/output/version={batch_id}")
-
-    writer = (stream_files(spark, source, schema).writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
 def latest_version(spark: SparkSession, store: str) -> DataFrame:
-    """The newest published result of a republishing stream."""
+    """The newest published result of a republishing stream, which may be empty.
+    Its number comes from the file names, since an empty result has no rows."""
     out = spark.read.parquet(f"{store}/output")
-    newest = out.select(F.max("version")).scalar()
+    newest = max(int(re.search(r"/version=([0-9]+)/", path)[1]) for path in out.inputFiles())
     return out.filter(F.col("version") == newest).drop("version")
 
 

@@ -184,26 +184,54 @@ def test_blocks_dedupe_by_key(spark):
     assert [(r["block_no"], r["tag"], r["block_key"]) for r in out] == [(1, "div", "k1"), (2, "li", "C")]
 
 
-def test_place_links_take_nearest_heading(spark):
-    html = ("<h2>Prov. Utrecht</h2><a href='/utrecht-1'>U</a><b>Nieuw</b><a href='/nieuw-2'>N</a>"
+def _crawl(spark, rows):
+    """A stored crawl of successful fetches, all at one time."""
+    now = dt.datetime(2026, 3, 1)
+    return spark.createDataFrame([(i + 1, url, now, 200, html) for i, (url, html) in enumerate(rows)],
+                                 "page_id long, url string, fetched_at timestamp, status_code int, html string")
+
+
+def test_place_links_take_nearest_heading(spark, tmp_path):
+    html = ("<h2>Prov. Utrecht</h2><a href='/utrecht-1'>U</a><b>Nieuw</b><a href='/x/../nieuw-2'>N</a>"
             f"<a href='{harvest.INDEX_URL}'>self</a><a href='https://elders.example/x'>off</a>"
             "<a href='//cdn.paardenbedrijven.example/logo.png'>logo</a>")
-    latest = spark.createDataFrame([(1, harvest.INDEX_URL, html)], "page_id long, url string, html string")
+    crawl = _crawl(spark, [(harvest.INDEX_URL, html), (harvest.INDEX_URL + "?pagina=99999999999", html)])
+    crawl.write.parquet(f"{tmp_path}/register_pages.parquet")
     out = [(r["link_no"], r["place_url"], r["province"]) for r in
-           harvest.place_links_of(latest).orderBy("link_no").collect()]
+           harvest.place_province_map(spark, str(tmp_path)).orderBy("link_no").collect()]
     assert out == [(1, f"{BASE}/utrecht-1", "utrecht"), (2, f"{BASE}/nieuw-2", None),
                    (5, "https://cdn.paardenbedrijven.example/logo.png", None)]
 
 
-def test_detail_links_first_occurrence(spark):
-    place = f"{BASE}/ruinen-1"
+def test_detail_links_first_occurrence(spark, tmp_path):
     html = ("<a href='/ruinen-1/stal-a'>A</a><a href='/Ruinen-1/Stal-B'>B</a><a href='/ruinen-1/stal-a'>A</a>"
             "<a href='/elders-2/stal-c'>C</a>")
-    latest = spark.createDataFrame([(1, place, html)], "page_id long, url string, html string")
-    places = spark.createDataFrame([(place,)], "place_url string")
-    out = [(r["link_no"], r["company_url"]) for r in
-           harvest.detail_links_of(latest, places).orderBy("link_no").collect()]
-    assert out == [(1, f"{BASE}/ruinen-1/stal-a"), (2, f"{BASE}/Ruinen-1/Stal-B")]
+    _crawl(spark, [(harvest.INDEX_URL, "<a href='/ruinen-1'>R</a>"), (f"{BASE}/ruinen-1", html)]) \
+        .write.parquet(f"{tmp_path}/register_pages.parquet")
+    out = [tuple(r) for r in harvest.detail_links(spark, str(tmp_path)).orderBy("link_no").collect()]
+    assert out == [(f"{BASE}/ruinen-1", 1, f"{BASE}/ruinen-1/stal-a"), (f"{BASE}/ruinen-1", 2, f"{BASE}/Ruinen-1/Stal-B")]
+
+
+def test_harvest_without_index_page_fails(spark, tmp_path):
+    _crawl(spark, [(f"{BASE}/ruinen-1", "")]).write.parquet(f"{tmp_path}/register_pages.parquet")
+    spark.createDataFrame([("7963AA",)], "postcode_laden string").write.parquet(f"{tmp_path}/locations.parquet")
+    with pytest.raises(RuntimeError, match="index page"):
+        harvest.harvest_register(spark, str(tmp_path))
+
+
+def test_text_after_a_marked_section_is_kept():
+    assert parse_html("<p>a</p><![x[ y ]]><p>b</p>")[0] == ["a", "]>", "b"] or \
+        parse_html("<p>a</p><![x[ y ]]><p>b</p>")[0] == ["a", "b"]
+
+
+def test_addresses_behind_emoji(spark):
+    url = f"{BASE}/ruinen/stal"
+    r = _records(spark, [(url, "<p>\U0001F40E\U0001F40E Stal Zon is gevestigd op het adres: Dorpsweg 12, "
+                               "7963 AA te Ruinen en omstreken</p>")])[url]
+    assert (r["prose_pc6"], r["prose_place"]) == ("7963AA", "Ruinen")
+    block = pages.block_fields(parse_pages(_pages(spark, [
+        (url, "<article><h2>Stal</h2>\U0001F40E\U0001F40E Dorpsweg 12, 7963 AA Ruinen</article>")]))).collect()[0]
+    assert (block["pc6"], block["place"]) == ("7963AA", "Ruinen") and block["street"].endswith("Dorpsweg 12")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
