@@ -22,10 +22,14 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_
     key that holds a third of all rows never gathers in one task. Rows that are
     already matched, and those without a key, take a hash of their own columns as
     a key nothing matches, which spreads them evenly. That hash is a fixed value
-    of the row, so filters on the result still reach the scan below.
+    of the row, so filters on the result still reach the scan below. Keys of a
+    stream can't be counted ahead; its micro-batches are joined as they are.
     """
     keyed = left.withColumn("_key", left_key)
     unique = right.select(F.col(right_key).alias("_right_key"), F.struct(*right_cols).alias("_right"))
+    if left.isStreaming:
+        met = keyed.join(unique, F.col("_key") == F.col("_right_key"), "left")
+        return met.select(*(F.col(f"`{c}`") for c in left.columns), *(F.col("_right")[c].alias(c) for c in right_cols))
     hot = (keyed.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
            .orderBy(F.desc("_rows"), "_key").limit(HOT_KEYS).select(F.col("_key").alias("_hot_key")))
     hot = hot.join(unique, hot["_hot_key"] == unique["_right_key"], "left") \

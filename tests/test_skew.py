@@ -83,3 +83,24 @@ def test_small_register_side_is_broadcast(spark):
     out.agg(F.count(F.lit(1))).collect()
     plan = _plan(out)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_filter_on_enriched_rows_reaches_the_scan(spark, sf001):
+    from hoefslag.plans.enrich import enrich_locations
+
+    plan = _plan(enrich_locations(spark, sf001).filter("provincie = 'Utrecht'"))
+    assert "EqualTo(provincie,Utrecht)" in plan
+
+
+def test_hot_postcode_is_not_gathered_in_one_task(spark):
+    locations, register = _frames(spark)
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        rows = enrich(locations, register).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    # A third of all rows share one postcode; spread evenly, no partition comes near that.
+    assert max(row["count"] for row in rows) < 30000 / 4
