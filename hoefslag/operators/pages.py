@@ -52,6 +52,11 @@ NOT_A_NAME = "telefonisch contact"
 LINE_BREAK = "\u0000"
 
 
+def shown(text: Column) -> Column:
+    """Text as a browser shows it: runs of spaces, tabs and line breaks are one space."""
+    return F.regexp_replace(text, r"[ \t\r\n]+", " ")
+
+
 # --------------------------------------------------------------------------- page selection
 
 def successful(pages: DataFrame) -> DataFrame:
@@ -260,7 +265,7 @@ def address_lines() -> Column:
     pieces = F.transform(inside, lambda x, i: F.concat(
         F.when((i > 0) & (x["brk"] != F.get(inside, i - 1)["brk"]), F.lit(LINE_BREAK)).otherwise(F.lit("")),
         x["text"]))
-    return F.filter(F.transform(F.split(F.array_join(pieces, ""), LINE_BREAK), lambda s: utrim(s)),
+    return F.filter(F.transform(F.split(shown(F.array_join(pieces, "")), LINE_BREAK), lambda s: utrim(s)),
                     lambda s: s != "")
 
 

@@ -131,8 +131,8 @@ def detail_fields(parsed: DataFrame) -> DataFrame:
     h1 = P.first_node(lambda n: n["tag"].eqNullSafe("h1"))
     tel = P.first_link(lambda h: h.startswith("tel:"))
     return (df.withColumn("h1_count", F.size(F.filter(P.nodes_col(), lambda n: n["tag"].eqNullSafe("h1"))).cast("int"))
-            .withColumn("name", F.when(h1.isNotNull(), utrim(P.raw_text_of(h1))))
-            .withColumn("phone", F.when(tel.isNotNull(), utrim(P.raw_text_of(tel))))
+            .withColumn("name", F.when(h1.isNotNull(), utrim(P.shown(P.raw_text_of(h1)))))
+            .withColumn("phone", F.when(tel.isNotNull(), utrim(P.shown(P.raw_text_of(tel)))))
             .drop("_lines"))
 
 

@@ -239,3 +239,11 @@ def test_harvest_keys_unique(spark, folder):
     out = harvest.harvest_register(spark, os.path.join(data_root(), folder))
     assert out.count() == out.select("company_url").distinct().count()
     assert out.filter(F.col("postcode").isNull() | (F.col("naam_manege") == "")).count() == 0
+
+
+def test_detail_page_text_breaks_only_where_a_browser_breaks_it(spark):
+    html = ("<h1>Stal\n  Zon</h1><address>Dorpsweg\n 12<br>7963 AA\n Ruinen<br>Nederland</address>"
+            "<a href='tel:0'>0522\t 123456</a>")
+    row = pages.detail_fields(parse_pages(_pages(spark, [(f"{BASE}/x", html)]))).collect()[0]
+    assert (row["name"], row["street"], row["pc6"], row["place"], row["phone"]) == \
+        ("Stal Zon", "Dorpsweg 12", "7963AA", "Ruinen", "0522 123456")
