@@ -220,8 +220,7 @@ def test_harvest_without_index_page_fails(spark, tmp_path):
 
 
 def test_text_after_a_marked_section_is_kept():
-    assert parse_html("<p>a</p><![x[ y ]]><p>b</p>")[0] == ["a", "]>", "b"] or \
-        parse_html("<p>a</p><![x[ y ]]><p>b</p>")[0] == ["a", "b"]
+    assert parse_html("<p>a</p><![x[ y ]]><p>b</p>")[0] == ["a", "b"]
 
 
 def test_addresses_behind_emoji(spark):
