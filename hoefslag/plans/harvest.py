@@ -25,7 +25,7 @@ from hoefslag.operators.html_nodes import parse_pages
 from hoefslag.operators.numbering import number_rows
 from hoefslag.plans.enrich import allowed_postcodes_of
 from hoefslag.plans.reports import business_name_key
-from hoefslag.session import shared_dir
+from hoefslag.session import shared_dir, work_folder
 from hoefslag.sources import tables
 
 # The category index of the first directory, its site and domain.
@@ -345,11 +345,15 @@ def merge_into_register(existing: DataFrame, new: DataFrame) -> DataFrame:
     return existing.select("seq", "source_file", *REGISTER_COLUMNS).unionByName(added)
 
 
-def register_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge a fresh harvest into the existing register rows, adding unseen
-    businesses and never changing existing rows."""
+    businesses and never changing existing rows. The merged register is written
+    as a table to ``target``, which must not exist yet (by default a new folder
+    in the shared one), and returned as read from there."""
     new = harvest(tables.register_pages(spark, data_dir), tables.locations(spark, data_dir))
-    return merge_into_register(tables.register_rows(spark, data_dir), new)
+    target = target or work_folder(spark, "register")
+    merge_into_register(tables.register_rows(spark, data_dir), new).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def diff_register(old: DataFrame, new: DataFrame) -> DataFrame:

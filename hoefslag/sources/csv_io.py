@@ -8,6 +8,7 @@ stay empty, quotes are doubled) and can add a byte-order mark and CRLF lines.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ REGISTER_HEADER = ["Postcode", "Naam manege", "Straat en huisnummer", "Plaats",
 REGISTER_NAMES = ["postcode", "naam_manege", "straat_en_huisnummer", "plaats", "telefoonnummer"]
 REGISTER_FILE_GLOB = "*_manege.csv"
 BOM = "\ufeff"
+HEADERS_AT_ONCE = 16  # files whose header is read at the same time
 
 
 def _reader(spark: SparkSession, sep: str):
@@ -75,8 +77,9 @@ def read_register_files(spark: SparkSession, folder: str, glob: str = REGISTER_F
     if not files:
         raise FileNotFoundError(f"no file matching {glob!r} in {folder}")
     layouts: dict[tuple[str, ...], list[str]] = {}
-    for path, _source in files:
-        header = tuple(read_csv(spark, path).columns)
+    with ThreadPoolExecutor(HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(lambda file: tuple(read_csv(spark, file[0]).columns), files))
+    for (path, _source), header in zip(files, headers, strict=True):
         missing = [h for h in REGISTER_HEADER if h not in header]
         if missing:
             raise ValueError(f"{path} lacks the column(s) {missing}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hoefslag.streaming import streams, upsert
@@ -71,6 +72,28 @@ def test_upsert_is_idempotent_and_independent_of_batches(spark):
     assert in_order == [(1, 2.0, "1234AB", "Stal A"), (2, None, "1234AB", "Stal A"), (3, 4.0, None, None)]
 
 
+def test_stop_before_the_commit_loses_nothing(spark, monkeypatch):
+    target, reg = f"{tempfile.mkdtemp(prefix='upsert-')}/target", _register(spark)
+    first = _locations(spark, [(i, "1234AB", None, 1.0, _t(1)) for i in range(20)])
+    second = _locations(spark, [(i, "9999ZZ", None, 2.0, _t(2)) for i in range(10, 30)])
+
+    def weights():
+        return {r.location_id: r.gewicht_kg for r in upsert.current_table(spark, target).collect()}
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    upsert.upsert_batch(spark, first, reg, target, buckets=4)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(upsert, "commit", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert.upsert_batch(spark, second, reg, target, buckets=4)
+    assert weights() == dict.fromkeys(range(20), 1.0)
+    upsert.upsert_batch(spark, second, reg, target, buckets=4)
+    upsert.upsert_batch(spark, second.limit(0), reg, target, buckets=4)
+    assert weights() == dict.fromkeys(range(10), 1.0) | dict.fromkeys(range(10, 30), 2.0)
+
+
 def test_file_stream_reads_files_in_arrival_order(spark):
     root = tempfile.mkdtemp(prefix="stream-")
     for day in (1, 2, 3):
