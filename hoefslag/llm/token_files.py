@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from hoefslag.llm.batches import documents
-from hoefslag.llm.words import TextEncoder
+from hoefslag.llm.words import KEPT, UNEVEN_SPACE
 from hoefslag.session import ship_package, work_folder
 
 END_ID = 0
@@ -119,20 +119,46 @@ def opened(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
-@lru_cache(maxsize=1)
-def text_encoder(tokenizer_json: str, kind: str) -> TextEncoder:
-    """A tokenizer of the tokenizers library that encodes each distinct piece once,
-    built once in each Python worker. Its split pattern must be the common one."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+class WordEncoder:
+    """Encodes texts with the tokenizers library, each distinct word once.
+
+    Pieces of the common split pattern never reach over a single space or line feed,
+    so the words between those have ids of their own. The new words of a text are
+    encoded together and parted at the tokens that begin with such a character.
+    """
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    def __init__(self, tokenizer_json: str, kind: str, kept: int = KEPT):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer, self.kind, self.kept = Tokenizer.from_str(tokenizer_json), np.dtype(kind), kept
+        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.begins[[n for token, n in vocabulary.items() if token[0] in "\u0120\u010a"]] = True  # space, line feed
+        self.words: dict[str, bytes] = {}  # by the word without its space, or with its line feed
+
+    def ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
+
+    def encode(self, text: str) -> bytes:
+        if UNEVEN_SPACE.search(text):
+            return self.ids(text).tobytes()
+        first, *words = text.replace("\n", " \n").split(" ")
+        if len(self.words) > self.kept:
+            self.words.clear()
+        if new := list(set(words).difference(self.words)):
+            ids = self.ids("".join([w if w[0] == "\n" else " " + w for w in new]))
+            data, cuts = ids.tobytes(), (np.flatnonzero(self.begins[ids]) * self.kind.itemsize).tolist()
+            self.words.update(zip(new, [data[a:b] for a, b in zip(cuts, [*cuts[1:], len(data)], strict=True)], strict=True))
+        return (self.ids(first).tobytes() if first else b"") + b"".join(map(self.words.__getitem__, words))
 
-    def encode(pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
-    return TextEncoder(encode)
+@lru_cache(maxsize=1)
+def text_encoder(tokenizer_json: str, kind: str) -> WordEncoder:
+    """The encoder of a tokenizer file's content, built once in each Python worker.
+    Its split pattern must be the common one."""
+    return WordEncoder(tokenizer_json, kind)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str | None = None, id_col: str = "doc_id",

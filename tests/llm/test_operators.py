@@ -27,7 +27,8 @@ def texts() -> list[str | None]:
     words = ["".join(draw.choice("abcdeéñ") for _ in range(draw.randint(1, 7))) for _ in range(300)]
     prose = [" ".join(draw.choice(words) for _ in range(draw.randint(60, 160))) for _ in range(30)]
     near = [text.replace(" ", " new ", 1) for text in prose[:8]]
-    odd = [None, "", " ", "\n\t", "a", "A b", "  two  spaces\n\n x ", "1 2 3", "\U0001F40E" * 40, "line one\n" * 40]
+    odd = [None, "", " ", "\n\t", "a", "A b", "  two  spaces\n\n x ", "1 2 3", "\U0001F40E" * 40, "line one\n" * 40,
+           "new\nlines it's\nhere, isn't\xa0it <|endoftext|> 12\n3 !?"]
     return [*prose, *prose[:5], *near, *odd, " ".join(prose * 3)]
 
 
@@ -176,6 +177,7 @@ def test_token_files_round_trip(spark, docs, texts, none, tmp_path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True  # names of special tokens in a text are ordinary text
     parts = token_files.write_tokens(docs, str(tmp_path / "tokens"))
     found, start = by_id(token_files.read_tokens(spark, str(tmp_path / "tokens"), parts)), 0
     for i, text in enumerate(texts):
