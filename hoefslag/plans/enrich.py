@@ -46,8 +46,8 @@ def best_register(register: DataFrame, keep: list[str] | None = None) -> DataFra
     order = asc_nulls_last("naam_manege")
     if "seq" in reg.columns:
         order.append(F.col("seq"))
-    order += [F.col(c) for c in ["straat_en_huisnummer", "plaats", "telefoonnummer", "source_file", "postcode"]
-              if c in reg.columns]
+    order += [term for c in ["straat_en_huisnummer", "plaats", "telefoonnummer", "source_file", "postcode"]
+              if c in reg.columns for term in asc_nulls_last(c)]
     wanted = keep if keep is not None else ["seq", "source_file", *REGISTER_FIELDS[:3], "telefoonnummer"]
     keep = [c for c in wanted if c in reg.columns]
     best = first_per_key(reg, ["pc6"], order, count_as="n_candidates", keep=keep)
@@ -74,11 +74,11 @@ FROM r WHERE rn = 1
 """
 
 
-def register_side(register: DataFrame) -> DataFrame:
-    """Register winners renamed for enrichment: pc6 and the four reg_ columns."""
-    return best_register(register, keep=REGISTER_FIELDS).select(
+def register_side(register: DataFrame, *also: str) -> DataFrame:
+    """Register winners renamed for enrichment: pc6, the four reg_ columns and ``also``."""
+    return best_register(register, keep=[*REGISTER_FIELDS, *also]).select(
         "pc6", F.col("naam_manege").alias("reg_name"), F.col("straat_en_huisnummer").alias("reg_street"),
-        F.col("plaats").alias("reg_place"), F.col("kvk").alias("reg_kvk"))
+        F.col("plaats").alias("reg_place"), F.col("kvk").alias("reg_kvk"), *also)
 
 
 # --------------------------------------------------------------------------- enrichment
@@ -119,10 +119,11 @@ FROM loc LEFT JOIN best ON loc.pc6 = best.k
 def lookup_side(lookup: DataFrame) -> DataFrame:
     """Usable lookup rows, one per normalised postcode ``key``: rows whose name
     holds a failure status are dropped (a null name stays), then the lowest
-    ``seq`` per key is kept."""
+    ``seq`` per key is kept; without one, the lowest name, street, town and phone,
+    nulls last."""
     kept = lookup.filter(~is_failure_name("naam_manege")).withColumn("key", normalize_postcode("postcode"))
     kept = kept.filter(F.col("key").isNotNull())
-    order = [F.col("seq")] if "seq" in kept.columns else [F.col(c) for c in REGISTER_FIELDS]
+    order = [F.col("seq")] if "seq" in kept.columns else [t for c in REGISTER_FIELDS for t in asc_nulls_last(c)]
     best = first_per_key(kept, ["key"], order, keep=REGISTER_FIELDS)
     return best.select("key", F.col("naam_manege").alias("lk_name"), F.col("straat_en_huisnummer").alias("lk_street"),
                        F.col("plaats").alias("lk_place"), F.col("telefoonnummer").alias("lk_phone"))

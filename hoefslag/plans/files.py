@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoefslag.plans.enrich import enrich, enrich_then_backfill
+from hoefslag.plans.enrich import backfill, enrich, enrich_then_backfill
 from hoefslag.plans.harvest import harvest
 from hoefslag.plans.lookup import legacy_rows, lookup
 from hoefslag.sources import csv_io
@@ -44,6 +44,13 @@ def enrich_locations_job(spark: SparkSession, locations_csv: str, register_dir:
     return out
 
 
+def backfill_locations_job(spark: SparkSession, locations_csv: str, lookup_csv: str, out: str) -> str:
+    """Fill blank fields of the locations export from the lookup file; write ';' CSV
+    with a byte-order mark."""
+    csv_io.write_locations_csv(backfill(read_locations(spark, locations_csv), read_lookup(spark, lookup_csv)), out, bom=True)
+    return out
+
+
 def enrich_and_backfill_job(spark: SparkSession, locations_csv: str, register_dir: str, lookup_csv: str,
                             out: str) -> str:
     """Enrich from the register files, fill blanks from the lookup file, and
