@@ -173,6 +173,18 @@ def test_language_model_base_score(docs, texts, none):
     assert language_model.score_texts(none.withColumn("held", F.lit(False)), "held").count() == 0
 
 
+@pytest.mark.parametrize("block_tokens", [1 << 21, 500])  # one level of shared classes, and two
+def test_language_model_tells_order_of_rare_words(spark, monkeypatch, block_tokens):
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
+    words = [f"w{i}" for i in range(600)]  # made-up texts in which each word has one successor
+    rows = [(i, " ".join(words[(37 * i + j) % 600] for j in range(100)), i % 10 == 0) for i in range(300)]
+    mixed = random.Random(1)
+    rows += [(1000 + i, " ".join(mixed.sample(text.split(), 100)), True) for i, text, held in rows if held]
+    found = by_id(language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), "held"))
+    for i in range(0, 300, 10):
+        assert found[i].score > -100 > -250 > found[1000 + i].score
+
+
 def test_token_files_round_trip(spark, docs, texts, none, tmp_path):
     from tokenizers import Tokenizer
 
