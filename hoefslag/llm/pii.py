@@ -26,7 +26,16 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+# Characters of an account, spaces left out, by country.
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in """
+    AD24 AE23 AL28 AO25 AT20 AZ28 BA20 BE16 BF28 BG22 BH22 BI27 BJ28 BR29 BY28 CF27 CG27 CH21 CI28 CM27 CR22 CV25 CY28 CZ24
+    DE22 DJ27 DK18 DO28 DZ26 EE20 EG29 ES24 FI18 FK18 FO18 FR27 GA27 GB22 GE22 GI23 GL18 GQ27 GR27 GT28 GW25 HN28 HR21 HU28
+    IE22 IL23 IQ23 IR26 IS26 IT27 JO30 KM27 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MA28 MC27 MD24 ME22 MG27 MK19 ML28
+    MN20 MR27 MT31 MU30 MZ25 NE28 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24
+    SM27 SN28 SO23 ST25 SV28 TD27 TG28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30
+""".split()}
+IBAN_RESTS = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(IBAN_LENGTHS.values())}
 NINE_DIGITS = re.compile(r"(?<![A-Za-z0-9])[0-9]{9}(?![A-Za-z0-9])")
 
 # Score of a confirmed span, and the words near it that raise or lower the score.
@@ -75,6 +84,19 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts whose length and check digits are right. The country tells where
+    an account ends, so capitals and digits may follow it."""
+    start = IBAN_START.search(text)
+    while start:
+        length = IBAN_LENGTHS.get(start[0][:2])
+        rest = IBAN_RESTS[length].match(text, start.end()) if length else None
+        found = rest and mod97((start[0] + rest[0]).replace(" ", ""))
+        if found:
+            yield start.start(), rest.end()
+        start = IBAN_START.search(text, rest.end() if found else start.end())
+
+
 def proposed(text: str) -> Iterator[tuple[str, int, int]]:
     """Spans whose pattern and check hold, as (kind, start, end), by kind and start."""
     yield from (("email", *span) for span in emails(text))
@@ -88,9 +110,7 @@ def proposed(text: str) -> Iterator[tuple[str, int, int]]:
     for m in PHONE.finditer(text):
         if 8 <= sum(map(str.isdigit, m[0])) <= 15:
             yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if len(account := m[0].replace(" ", "")) <= 34 and mod97(account):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in accounts(text))
     for m in NINE_DIGITS.finditer(text):
         if eleven(m[0]):
             yield "citizen", *m.span()

@@ -128,6 +128,13 @@ def test_personal_data(docs, none):
     assert pii.redacted(none).count() == 0
 
 
+@pytest.mark.parametrize("behind", ["", " BIC ABNANL2A", " EUR 500", " 2024", " DE89370400440532013000", " DE89 3704 0044 0532 0130 00 EUR"])
+def test_account_ends_by_country(behind):
+    text = "NL91ABNA0417164300" + behind  # published example accounts
+    accounts = [text[start:end].replace(" ", "") for kind, start, end, _ in pii.find(text) if kind == "iban"]
+    assert accounts == ["NL91ABNA0417164300", "DE89370400440532013000"][:1 + ("DE89" in behind)]
+
+
 def test_tokens_match_the_library(texts):
     import tiktoken
 
