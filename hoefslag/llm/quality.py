@@ -2,7 +2,7 @@
 
 Text that repeats itself compresses far better than prose, and random strings
 hardly compress at all. Each document is compressed with zstandard as a whole
-and in fixed chunks; ratios (compressed bytes over bytes) outside the limits of
+and in chunks of one size, the last of which ends with the text; ratios (compressed bytes over bytes) outside the limits of
 its length band reject it. A few word counts give a first, plainer verdict.
 """
 
@@ -12,7 +12,6 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import pairwise
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
@@ -63,14 +62,20 @@ def repeated_window_words(words: Sequence[bytes]) -> int:
 
 def compression(data: bytes, chunk_bytes: int = CHUNK_BYTES,
                 chunk_limits: tuple[float, float] = CHUNK_LIMITS) -> tuple[float, int, int]:
-    """Ratio of the whole text, number of full chunks, and how many lie outside the limits."""
+    """Ratio of the whole text, number of chunks, and how many lie outside the limits.
+
+    All chunks are full. The last one ends with the text, so it may overlap the one
+    before; a text shorter than a chunk has none.
+    """
     if not data:
         return 1.0, 0, 0
     size = lambda part: len(_compressor().compress(part))
-    cuts = range(0, len(data) + 1, chunk_bytes)
+    starts = [*range(0, len(data) - chunk_bytes + 1, chunk_bytes)]
+    if starts and len(data) % chunk_bytes:
+        starts.append(len(data) - chunk_bytes)
     least, most = (limit * chunk_bytes for limit in chunk_limits)
-    bad = sum(not least <= size(data[a:b]) <= most for a, b in pairwise(cuts))
-    return size(data) / len(data), len(cuts) - 1, bad
+    bad = sum(not least <= size(data[a:a + chunk_bytes]) <= most for a in starts)
+    return size(data) / len(data), len(starts), bad
 
 
 def measure(text: str, bands: Sequence[tuple[int, float, float]] = BANDS) -> tuple:

@@ -105,6 +105,14 @@ def test_quality_rules(docs, texts, none):
     assert quality.keep_good(docs).columns == docs.columns and quality.keep_good(none).count() == 0
 
 
+def test_repeated_lines_count_anywhere():
+    own = random.Random(3)  # made-up prose, and one line again and again
+    prose = " ".join("".join(own.choices("etaoinshrdlu", k=own.randint(2, 9))) for _ in range(600))[:2100]
+    junk = ("terms-and-conditions-apply-to-everything-here\n" * 100)[:1900]
+    assert quality.measure(prose)[6]
+    assert not quality.measure(junk + "\n" + prose)[6] and not quality.measure(prose + "\n" + junk)[6]
+
+
 def test_language_held_out(spark, none):
     draw = random.Random(3)  # two invented languages that share half of their letters
     text = lambda letters: " ".join("".join(draw.choice(letters) for _ in range(5)) for _ in range(40))
