@@ -21,8 +21,11 @@ over these arrays (``operators.pages``).
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from html.parser import HTMLParser
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -53,7 +56,27 @@ NODE_TYPE = T.StructType([
 ])
 
 
-class _TreeBuilder(HTMLParser):
+class _Reader(HTMLParser):
+    """Reads tags and text as browsers do."""
+
+    def parse_marked_section(self, i, report=1):
+        """Browsers read marked sections outside of SVG and MathML as comments."""
+        return self.parse_bogus_comment(i, report)
+
+
+class _LinkReader(_Reader):
+    """Collects the addresses of a page's links, without building its tree."""
+
+    def __init__(self) -> None:
+        super().__init__(convert_charrefs=True)
+        self.hrefs: list[str] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "a":
+            self.hrefs += [value or "" for name, value in dict(attrs).items() if name == "href"]
+
+
+class _TreeBuilder(_Reader):
     """Builds the node and fragment lists of one page."""
 
     def __init__(self) -> None:
@@ -61,6 +84,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes: list[dict] = [self._element(0, None, ROOT_TAG, {})]
         self.frags: list[str] = []
         self.stack: list[int] = [0]
+        self.open = Counter()  # open elements by tag, so that a stray end tag needs no search
         self.brk = 0
         self.buf: list[str] = []
 
@@ -106,6 +130,7 @@ class _TreeBuilder(HTMLParser):
                 self.brk += 1
         else:
             self.stack.append(pos)
+            self.open[tag] += 1
 
     def handle_starttag(self, tag, attrs):
         self._open(tag, attrs, tag in VOID_TAGS)
@@ -115,6 +140,7 @@ class _TreeBuilder(HTMLParser):
 
     def _close(self, idx: int) -> None:
         node = self.nodes[idx]
+        self.open[node["tag"]] -= 1
         node["end_pos"] = len(self.nodes) - 1
         node["fhi"] = len(self.frags)
         if node["tag"] in BLOCK_TAGS:
@@ -122,6 +148,8 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         self._flush()
+        if not self.open[tag]:
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.nodes[self.stack[i]]["tag"] == tag:
                 for j in reversed(self.stack[i:]):
@@ -141,10 +169,6 @@ class _TreeBuilder(HTMLParser):
     def unknown_decl(self, data):
         self._flush()
 
-    def parse_marked_section(self, i, report=1):
-        """Browsers read marked sections outside of SVG and MathML as comments."""
-        return self.parse_bogus_comment(i, report)
-
     def finish(self) -> tuple[list[str], list[dict]]:
         self.close()
         self._flush()
@@ -161,46 +185,67 @@ def parse_html(html: str) -> tuple[list[str], list[dict]]:
     return builder.finish()
 
 
-def _parse_batches(batches, keep: list[str], html_col: str):
-    import pyarrow as pa
-
-    node_type = pa.list_(pa.struct([
-        ("pos", pa.int32()), ("end_pos", pa.int32()), ("parent", pa.int32()), ("kind", pa.string()),
-        ("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())), ("text", pa.string()),
-        ("flo", pa.int32()), ("fhi", pa.int32()), ("brk", pa.int32())]))
-    for batch in batches:
-        pages = batch.column(batch.schema.get_field_index(html_col)).to_pylist()
-        frags_out, nodes_out = [], []
-        for html in pages:
-            if html is None:
-                frags_out.append(None)
-                nodes_out.append(None)
-                continue
-            frags, nodes = parse_html(html)
-            frags_out.append(frags)
-            nodes_out.append(nodes)
-        cols = [batch.column(batch.schema.get_field_index(c)) for c in keep]
-        cols += [pa.array(frags_out, type=pa.list_(pa.string())), pa.array(nodes_out, type=node_type)]
-        yield pa.RecordBatch.from_arrays(cols, names=[*keep, "frags", "nodes"])
+def link_addresses(html: str) -> list[str]:
+    """The ``href`` of every link of one page, in document order."""
+    reader = _LinkReader()
+    reader.feed(html)
+    reader.close()
+    return reader.hrefs
 
 
-def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """Replace the ``html`` column of a page table by ``frags`` and ``nodes``.
+NODE_ARROW = pa.struct([
+    ("pos", pa.int32()), ("end_pos", pa.int32()), ("parent", pa.int32()), ("kind", pa.string()),
+    ("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())), ("text", pa.string()),
+    ("flo", pa.int32()), ("fhi", pa.int32()), ("brk", pa.int32())])
+PARSE_TASKS = "spark.hoefslag.parseTasks"
 
-    All other columns pass through. Pages with null html get null arrays.
-    Runs as Arrow batches on the executors; filter and deduplicate pages
-    before calling it, since Catalyst cannot push filters through it.
-    """
+
+def _read_pages(pages: DataFrame, read: Callable[[str], Sequence], fields: list[tuple[str, pa.DataType, T.DataType]],
+                html_col: str) -> DataFrame:
+    """Replace the html of each page by what ``read`` finds in it, in Arrow batches."""
     from hoefslag.session import ship_package
 
-    ship_package(pages.sparkSession)
+    spark = pages.sparkSession
+    ship_package(spark)
     keep = [c for c in pages.columns if c != html_col]
-    schema = T.StructType([f for f in pages.schema.fields if f.name != html_col] + [
-        T.StructField("frags", T.ArrayType(T.StringType())),
-        T.StructField("nodes", T.ArrayType(NODE_TYPE)),
-    ])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [read(html) if html is not None else [None] * len(fields)
+                     for html in batch.column(batch.schema.get_field_index(html_col)).to_pylist()]
+            columns = list(zip(*found, strict=True)) or [[] for _ in fields]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(batch.schema.get_field_index(c)) for c in keep]
+                + [pa.array(values, kind) for values, (_, kind, _) in zip(columns, fields, strict=True)],
+                names=[*keep, *(name for name, _, _ in fields)])
+
+    schema = T.StructType([f for f in pages.schema.fields if f.name != html_col]
+                          + [T.StructField(name, kind) for name, _, kind in fields])
     pages = pages.select(*keep, html_col)
-    return pages.mapInArrow(lambda it: _parse_batches(it, keep, html_col), schema)
+    if tasks := spark.conf.get(PARSE_TASKS, None):
+        pages = pages.repartition(int(tasks))
+    return pages.mapInArrow(run, schema)
+
+
+def parse_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Replace the ``html`` column of a page table by ``frags`` and ``nodes``.
+
+    All other columns pass through. Pages with null html get null arrays. Filter
+    pages before calling it, since Catalyst cannot push filters through it. Pages are
+    parsed by the tasks that read them; if a table has fewer row groups than the
+    cluster has cores, set ``spark.hoefslag.parseTasks`` to the number of tasks that
+    should share its pages.
+    """
+    return _read_pages(pages, parse_html, [
+        ("frags", pa.list_(pa.string()), T.ArrayType(T.StringType())),
+        ("nodes", pa.list_(NODE_ARROW), T.ArrayType(NODE_TYPE))], html_col)
+
+
+def scan_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """Replace the ``html`` column of a page table by ``hrefs``, the addresses of its
+    links in document order. Much faster than ``parse_pages``."""
+    return _read_pages(pages, lambda html: [link_addresses(html)],
+                       [("hrefs", pa.list_(pa.string()), T.ArrayType(T.StringType()))], html_col)
 
 
 def explode_nodes(parsed: DataFrame) -> DataFrame:

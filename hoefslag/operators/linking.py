@@ -45,6 +45,12 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_
     return joined.select(*(F.col(f"`{c}`") for c in left.columns), *(value[c].alias(c) for c in right_cols))
 
 
+def without_null(key: str, other: str) -> Column:
+    """``key`` to join on, where a null becomes a text that matches nothing and differs
+    with ``other``, so that rows without a key don't meet in one task."""
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(other).cast("string")))
+
+
 def fill_blanks(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """For each ``target: source`` pair separately, a blank target (null or
     whitespace only) takes the source value; non-blank targets never change."""

@@ -9,6 +9,8 @@ a page's rules never need rows of another page.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,20 +66,20 @@ def successful(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("status_code") == 200) & F.col("html").isNotNull())
 
 
-def latest_fetch_ids(pages: DataFrame) -> DataFrame:
-    """(url, page_id) of the latest successful fetch of every url, ties broken
-    by the highest page_id. Only narrow columns are shuffled and compared."""
-    ok = successful(pages).select("url", "fetched_at", "page_id")
-    return latest_per_key(ok, ["url"], [F.col("fetched_at"), F.col("page_id")], keep=["page_id"])
+def latest_fetch_ids(pages: DataFrame, keep: Sequence[str] = ("page_id",)) -> DataFrame:
+    """``url`` and the columns ``keep`` of the latest successful fetch of every url, ties
+    broken by the highest page_id. Only narrow columns are shuffled and compared."""
+    ok = successful(pages).select("url", "fetched_at", "page_id", *(c for c in keep if c not in ("fetched_at", "page_id")))
+    return latest_per_key(ok, ["url"], [F.col("fetched_at"), F.col("page_id")], keep=keep)
 
 
-def latest_page_per_url(pages: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+def latest_page_per_url(pages: DataFrame) -> DataFrame:
     """The latest successful fetch of every url (ties: highest page_id); urls
     whose every fetch failed are absent, and a later failure never hides an
-    earlier success. The winners are chosen on narrow columns and the pages
-    themselves are kept by a semi-join on page_id, so html is never sorted."""
-    ids = ids if ids is not None else latest_fetch_ids(pages)
-    return successful(pages).join(ids.select("page_id"), "page_id", "left_semi")
+    earlier success. The winners are chosen on narrow columns. Jobs that only need
+    what a page holds parse all pages and choose afterwards, so that html never
+    leaves the task that reads it."""
+    return successful(pages).join(latest_fetch_ids(pages).select("page_id"), "page_id", "left_semi")
 
 
 # --------------------------------------------------------------------------- node helpers

@@ -12,8 +12,9 @@ register rows.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoefslag.functions.postcodes import PLACEHOLDER, normalize_postcode
@@ -21,7 +22,8 @@ from hoefslag.functions.regions import canonical_province, parse_province_list
 from hoefslag.functions.urls import resolve_rooted, url_host, url_path
 from hoefslag.operators import pages as P
 from hoefslag.operators.dedupe import first_per_key, latest_per_key
-from hoefslag.operators.html_nodes import parse_pages
+from hoefslag.operators.html_nodes import parse_pages, scan_links
+from hoefslag.operators.linking import without_null
 from hoefslag.operators.numbering import number_rows
 from hoefslag.plans.enrich import allowed_postcodes_of
 from hoefslag.plans.reports import business_name_key
@@ -56,14 +58,14 @@ def index_items() -> F.Column:
     return F.transform(F.filter(P.nodes_col(), lambda n: _is_link(n) | _is_heading(n)), item)
 
 
-def own_company_links(url: F.Column, site_root: str = SITE_ROOT) -> F.Column:
-    """Links of a parsed page whose lower-cased path contains '/<slug>/', the
+def own_company_links(url: Column, hrefs: Column, site_root: str = SITE_ROOT) -> Column:
+    """Links of a page whose lower-cased path contains '/<slug>/', the
     slug being the last segment of the page's own URL path: rooted hrefs
     resolved against the site, first occurrences in document order."""
     slug = F.lower(F.element_at(F.split(F.regexp_replace(url_path(url), r"^/+|/+$", ""), "/"), -1))
     needle = F.concat(F.lit("/"), slug, F.lit("/"))
-    hrefs = F.transform(P.links(), lambda n: resolve_rooted(n["attrs"]["href"], site_root))
-    return F.array_distinct(F.filter(hrefs, lambda h: F.lower(url_path(h)).contains(needle)))
+    resolved = F.transform(hrefs, lambda href: resolve_rooted(href, site_root))
+    return F.array_distinct(F.filter(resolved, lambda h: F.lower(url_path(h)).contains(needle)))
 
 
 def place_links_from(index_rows: DataFrame, index_url: str = INDEX_URL, domain: str = SITE_DOMAIN) -> DataFrame:
@@ -84,14 +86,15 @@ def place_links_from(index_rows: DataFrame, index_url: str = INDEX_URL, domain:
 def place_province_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place links on the category index pages, labelled with the province
     heading above each. Only index pages are parsed."""
-    return Crawl(tables.register_pages(spark, data_dir).filter(F.col("url").rlike(INDEX_PATTERN))).place_links()
+    pages = tables.register_pages(spark, data_dir).filter(F.col("url").rlike(INDEX_PATTERN))
+    return Crawl(pages, parse_index).place_links()
 
 
 # --------------------------------------------------------------------------- place pages
 
 def detail_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company detail links on each stored place page, in link order."""
-    return Crawl(tables.register_pages(spark, data_dir)).detail_links()
+    return Crawl(tables.register_pages(spark, data_dir), parse_links).detail_links()
 
 
 # --------------------------------------------------------------------------- the crawl, parsed once
@@ -100,6 +103,12 @@ INDEX_PATTERN = rf"^{re.escape(INDEX_URL)}(\?pagina=[0-9]+)?$"
 RECORD_COLUMNS = ["name", "pc6", "street", "place", "phone", "kvk", "contact"]
 
 
+def index_number(url: str) -> Column:
+    """Number of an index page. One too large for an integer names no page of the index."""
+    return F.when(F.col(url) == INDEX_URL, F.lit(1)).otherwise(
+        F.regexp_extract(url, r"\?pagina=([0-9]+)$", 1).try_cast("int"))
+
+
 def parse_crawl(pages: DataFrame) -> DataFrame:
     """Parse every successful fetch once into all a harvest needs from it:
     ``items`` (links and headings, index pages only), ``company_links`` (links
@@ -111,7 +120,8 @@ def parse_crawl(pages: DataFrame) -> DataFrame:
 
     parsed = parse_pages(P.successful(pages).select("page_id", "url", "html"))
     parsed = (parsed.withColumn("items", F.when(F.col("url").rlike(INDEX_PATTERN), index_items()))
-              .withColumn("company_links", own_company_links(F.col("url"))))
+              .withColumn("company_links", own_company_links(
+                  F.col("url"), F.transform(P.links(), lambda n: n["attrs"]["href"]))))
     rec = company_fields(parsed)
     company = is_company_url(F.col("url"))
     fields = {"name": F.col("name"), "pc6": F.coalesce("sec_pc6", "prose_pc6"),
@@ -121,22 +131,32 @@ def parse_crawl(pages: DataFrame) -> DataFrame:
                       *[F.when(company, v).alias(k) for k, v in fields.items()])
 
 
+def parse_index(pages: DataFrame) -> DataFrame:
+    """``items`` of the index pages alone."""
+    index = P.successful(pages).filter(F.col("url").rlike(INDEX_PATTERN)).select("page_id", "url", "html")
+    return parse_pages(index).select("page_id", "url", index_items().alias("items"))
+
+
+def parse_links(pages: DataFrame) -> DataFrame:
+    """What a job needs that only follows links: ``items`` of index pages, and the company
+    links of all pages from a scan that builds no tree."""
+    links = scan_links(P.successful(pages).select("page_id", "url", "html")) \
+        .select("page_id", "url", own_company_links(F.col("url"), F.col("hrefs")).alias("company_links"))
+    return links.unionByName(parse_index(pages), allowMissingColumns=True)
+
+
 class Crawl:
     """The stored crawl of the first directory, prepared once per job.
 
-    The latest successful fetch of every url is chosen on narrow columns and
-    checkpointed (one row per url); those pages are parsed once (or their
-    outputs are given, e.g. kept from earlier arrivals) and every branch of a
+    Every successful fetch is parsed once, by ``parse``, into narrow outputs. The latest
+    successful fetch of every url is chosen on narrow columns, and every branch of a
     job reads the same parsed outputs and small link tables.
     """
 
-    def __init__(self, register_pages: DataFrame, parsed: DataFrame | None = None):
+    def __init__(self, register_pages: DataFrame, parse: Callable[[DataFrame], DataFrame] = parse_crawl):
         shared_dir(register_pages.sparkSession)
-        self.pages = register_pages
         self.ids = P.latest_fetch_ids(register_pages).checkpoint(eager=True)
-        if parsed is None:
-            parsed = parse_crawl(P.latest_page_per_url(register_pages, self.ids)).checkpoint(eager=True)
-        self.parsed = parsed.join(self.ids.select("page_id"), "page_id", "left_semi")
+        self.parsed = parse(register_pages).join(self.ids.select("page_id"), "page_id", "left_semi").checkpoint(eager=True)
         self._places: DataFrame | None = None
         self._links: DataFrame | None = None
 
@@ -147,10 +167,8 @@ class Crawl:
     def place_links(self) -> DataFrame:
         """All place links of the index pages with their province labels."""
         if self._places is None:
-            # A page number too large for an integer names no page of the index.
-            idx = self.parsed.filter(F.col("items").isNotNull()).withColumn(
-                "index_no", F.when(F.col("url") == INDEX_URL, F.lit(1))
-                .otherwise(F.regexp_extract("url", r"\?pagina=([0-9]+)$", 1).try_cast("int"))).dropna(subset="index_no")
+            idx = self.parsed.filter(F.col("items").isNotNull()).withColumn("index_no", index_number("url")) \
+                .dropna(subset="index_no")
             self._places = place_links_from(idx).checkpoint(eager=True)
         return self._places
 
@@ -176,7 +194,7 @@ class Crawl:
 
 
 def visits(crawl: Crawl, provinces: str | None = None, max_places: int = 0) -> DataFrame:
-    """Every company visit in harvest order with its record.
+    """Every company visit in harvest order with its record, at the first visit of each place.
 
     Columns: index_no, place_no, place_url, province, company_no, company_url
     and the record (name, pc6, street, place, phone, kvk, contact).
@@ -191,6 +209,8 @@ def visits(crawl: Crawl, provinces: str | None = None, max_places: int = 0) -> D
         places = places.filter(F.col("province").isin(wanted))
     if max_places:
         places = places.orderBy("index_no", "link_no").limit(max_places)
+    # A company counts where it is visited first, so a place listed again adds nothing.
+    places = first_per_key(places, ["place_url"], [F.col("index_no"), F.col("link_no")], keep=["index_no", "link_no", "province"])
     places = places.withColumnRenamed("link_no", "place_no")
     links = crawl.detail_links().join(places.select("place_url").distinct(), "place_url", "left_semi")
     links = links.withColumnRenamed("link_no", "company_no")
@@ -198,7 +218,8 @@ def visits(crawl: Crawl, provinces: str | None = None, max_places: int = 0) -> D
     return places.join(links, "place_url").join(records, "company_url")
 
 
-def _harvest_output(kept: DataFrame, extra: list) -> DataFrame:
+def register_values(kept: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
+    """Company records as register rows: missing and empty values become 'n.v.t.'."""
     def ph(c):
         return F.coalesce(F.nullif(F.col(c), F.lit("")), F.lit(PLACEHOLDER))
 
@@ -231,7 +252,7 @@ def harvest(register_pages: DataFrame | Crawl, locations: DataFrame, provinces:
     keep = [*VISIT_COLUMNS, "place_url", "company_url", "province", "name", "street", "place", "contact", "_allowed"]
     first = first_per_key(v, ["pc6", "_name_key"], visit_order(), keep=keep)
     tag = F.when(F.col("_allowed").isNotNull(), F.lit("IN-DATASET")).otherwise(F.lit("NOT-IN-DATASET")).alias("tag")
-    return _harvest_output(first, ["province", *VISIT_COLUMNS, tag])
+    return register_values(first, ["province", *VISIT_COLUMNS, tag])
 
 
 def harvest_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,9 +289,9 @@ def coverage(crawl: Crawl, locations: DataFrame) -> DataFrame:
     links = crawl.detail_links()
     fetched = crawl.ids.select(F.col("url").alias("company_url"), F.lit(True).alias("_fetched"))
     records = crawl.records(links).select("company_url", "pc6")
-    allowed = allowed_postcodes_of(locations).select("pc6", F.lit(True).alias("_allowed"))
+    allowed = allowed_postcodes_of(locations).select(F.col("pc6").alias("_pc6"), F.lit(True).alias("_allowed"))
     per_link = (links.join(fetched, "company_url", "left").join(records, "company_url", "left")
-                .join(allowed, "pc6", "left"))
+                .withColumn("_pc6", without_null("pc6", "company_url")).join(allowed, "_pc6", "left"))
     per_place = per_link.groupBy("place_url").agg(
         F.count(F.lit(1)).alias("company_links"),
         F.count("_fetched").alias("fetched"),
@@ -309,7 +330,7 @@ def missing_linked_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linked place and company URLs without a usable stored copy: the list
     to fetch again."""
     pages = tables.register_pages(spark, data_dir)
-    crawl = Crawl(pages)
+    crawl = Crawl(pages, parse_links)
     places = crawl.place_links()
     companies = crawl.detail_links()
     cands = (places.select(F.col("place_url").alias("url"), F.lit(1).alias("_is_place"))

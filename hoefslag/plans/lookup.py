@@ -17,10 +17,10 @@ from hoefslag.functions.postcodes import (
 )
 from hoefslag.functions.text import strip_ws, utrim
 from hoefslag.operators.dedupe import latest_per_key
-from hoefslag.operators.linking import left_join_unique
+from hoefslag.operators.linking import left_join_unique, without_null
 from hoefslag.plans.columns import column_at
 from hoefslag.operators import pages as P
-from hoefslag.plans.pages import is_detail_url, latest_search_ids, parse_directory
+from hoefslag.plans.pages import is_detail_url, parse_directory
 from hoefslag.session import shared_dir
 from hoefslag.sources import tables
 
@@ -39,61 +39,59 @@ def requests_of(locations: DataFrame) -> DataFrame:
     return req.withColumn("key", strip_ws("request"))
 
 
-class Directory:
-    """The stored crawl of the second directory, prepared once per job: the
-    latest successful search page per key and detail page per url are chosen
-    on narrow columns and checkpointed (one row per key or url), and only
-    those pages are parsed, once (or their parse outputs are given, e.g. kept
-    from earlier arrivals)."""
-
-    def __init__(self, directory_pages: DataFrame, parsed: DataFrame | None = None):
-        shared_dir(directory_pages.sparkSession)
-        ok = P.successful(directory_pages)
-        self.search_ids = latest_search_ids(directory_pages).checkpoint(eager=True)
-        self.detail_ids = P.latest_fetch_ids(ok.filter(is_detail_url(F.col("url")))).checkpoint(eager=True)
-        if parsed is None:
-            ids = self.search_ids.select("page_id").unionByName(self.detail_ids.select("page_id"))
-            parsed = parse_directory(directory_pages.join(ids, "page_id", "left_semi")).checkpoint(eager=True)
-        self.parsed = parsed
-
-    def outcomes(self) -> DataFrame:
-        """One outcome per searched key: status, the reason of an error, and
-        the matched record's fields."""
-        hits = self.search_ids.join(self.parsed.select("page_id", "not_found", "n_hits", "first_hit_url"), "page_id")
-        details = self.detail_ids.select("page_id").join(self.parsed, "page_id").select(
-            F.col("url").alias("first_hit_url"), "h1_count", F.col("name").alias("d_name"),
-            F.col("pc6").alias("d_pc6"), F.col("street").alias("d_street"), F.col("place").alias("d_place"),
-            F.col("phone").alias("d_phone"), F.lit(True).alias("_detail"))
-        j = hits.join(details, "first_hit_url", "left")
-        status = (F.when(F.col("not_found"), "not_found")
-                  .when(F.col("n_hits") == 0, "no_link")
-                  .when(F.col("_detail").isNull() | (F.col("h1_count") != 1), "error")
-                  .when(F.col("d_pc6").isNull() | (F.col("d_pc6") != F.col("key")), "mismatch")
-                  .otherwise("matched"))
-        reason = (F.when(F.col("not_found") | (F.col("n_hits") == 0), F.lit(None))
-                  .when(F.col("_detail").isNull(), "detail_unavailable")
-                  .when(F.col("h1_count") != 1, "bad_heading"))
-        j = j.withColumn("status", status).withColumn("reason", F.when(F.col("status") == "error", reason))
-        matched = F.col("status") == "matched"
-        return j.select("key", "status", "reason", *[F.when(matched, F.col("d_" + f)).alias(f) for f in FIELDS])
+def outcomes_of(hits: DataFrame, details: DataFrame) -> DataFrame:
+    """One outcome per searched key: status, the reason of an error, and the matched
+    record's fields. ``hits`` has the search page of each key (key, not_found, n_hits,
+    first_hit_url) and ``details`` the record of each detail page by ``url``."""
+    record = details.select(F.col("url").alias("_hit"), "h1_count", *(F.col(c).alias("d_" + c) for c in ["pc6", *FIELDS]),
+                            F.lit(True).alias("_detail"))
+    j = hits.withColumn("_hit", without_null("first_hit_url", "key")).join(record, "_hit", "left")
+    status = (F.when(F.col("not_found"), "not_found")
+              .when(F.col("n_hits") == 0, "no_link")
+              .when(F.col("_detail").isNull() | (F.col("h1_count") != 1), "error")
+              .when(F.col("d_pc6").isNull() | (F.col("d_pc6") != F.col("key")), "mismatch")
+              .otherwise("matched"))
+    reason = (F.when(F.col("not_found") | (F.col("n_hits") == 0), F.lit(None))
+              .when(F.col("_detail").isNull(), "detail_unavailable")
+              .when(F.col("h1_count") != 1, "bad_heading"))
+    j = j.withColumn("status", status).withColumn("reason", F.when(F.col("status") == "error", reason))
+    matched = F.col("status") == "matched"
+    return j.select("key", "status", "reason", *[F.when(matched, F.col("d_" + f)).alias(f) for f in FIELDS])
 
 
 def outcomes(directory_pages: DataFrame) -> DataFrame:
-    """One outcome per searched key (see ``Directory.outcomes``)."""
-    return Directory(directory_pages).outcomes()
-
-
-def lookup(locations: DataFrame, directory_pages: DataFrame | Directory) -> DataFrame:
-    """One row per request: location_id, request, key, status, reason and the
-    matched fields. Requests whose key has no search page end as 'error'."""
-    d = directory_pages if isinstance(directory_pages, Directory) else Directory(directory_pages)
-    out = left_join_unique(requests_of(locations), d.outcomes().withColumnRenamed("key", "_k"),
-                           F.col("key"), "_k", ["status", "reason", *FIELDS])
+    """One outcome per searched key from the stored crawl. Every successful fetch is
+    parsed once; of each url the latest one counts, and of those the latest for each key."""
+    shared_dir(directory_pages.sparkSession)
+    latest = P.latest_fetch_ids(directory_pages, ["fetched_at", "page_id", "query_postcode"]).checkpoint()
+    parsed = parse_directory(directory_pages).join(latest.select("page_id"), "page_id", "left_semi").checkpoint()
+    searched = latest.filter(F.col("query_postcode").isNotNull()).withColumn("key", normalize_postcode("query_postcode"))
+    chosen = latest_per_key(searched, ["key"], [F.col("fetched_at"), F.col("page_id")], keep=["page_id"])
+    hits = chosen.join(parsed.select("page_id", "not_found", "n_hits", "first_hit_url"), "page_id")
+    return outcomes_of(hits, parsed.filter(is_detail_url(F.col("url"))))
+
+
+def answer(requests: DataFrame, found: DataFrame) -> DataFrame:
+    """``requests`` with the outcome of their key. Those whose key has none end as 'error'."""
+    out = left_join_unique(requests, found.withColumnRenamed("key", "_k"), F.col("key"), "_k", ["status", "reason", *FIELDS])
     return (out.withColumn("reason", F.when(F.col("status").isNull(), F.lit("no_search_page"))
                            .otherwise(F.col("reason")))
             .withColumn("status", F.coalesce(F.col("status"), F.lit("error"))))
 
 
+def lookup(locations: DataFrame, directory_pages: DataFrame) -> DataFrame:
+    """One row per request: location_id, request, key, status, reason and the
+    matched fields."""
+    return answer(requests_of(locations), outcomes(directory_pages))
+
+
+def answered_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome of each requested key with ``n_requests``: requests are counted before
+    they are answered."""
+    counts = requests_of(tables.locations(spark, data_dir)).groupBy("key").agg(F.count(F.lit(1)).alias("n_requests"))
+    return answer(counts, outcomes(tables.directory_pages(spark, data_dir)))
+
+
 def lookup_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look every location postcode up in the stored second directory, with an
     outcome status per request."""
@@ -103,16 +101,15 @@ def lookup_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome counts per status over requests and distinct postcodes."""
-    out = lookup(tables.locations(spark, data_dir), tables.directory_pages(spark, data_dir))
-    return out.groupBy("status").agg(F.count(F.lit(1)).alias("n_requests"), F.count_distinct("key").alias("n_keys"))
+    return answered_keys(spark, data_dir).groupBy("status").agg(
+        F.sum("n_requests").alias("n_requests"), F.count(F.lit(1)).alias("n_keys"))
 
 
 def lookup_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postcodes whose lookup failed for technical reasons, with the reason and
     the HTTP status of the latest search fetch: the list to fetch again."""
     pages = tables.directory_pages(spark, data_dir)
-    out = lookup(tables.locations(spark, data_dir), pages).filter(F.col("status") == "error")
-    per_key = out.groupBy("key").agg(F.first("reason").alias("reason"), F.count(F.lit(1)).alias("n_requests"))
+    per_key = answered_keys(spark, data_dir).filter(F.col("status") == "error")
     search = pages.filter(F.col("query_postcode").isNotNull()).withColumn("key", normalize_postcode("query_postcode"))
     last = latest_per_key(search, ["key"], [F.col("fetched_at"), F.col("page_id")], keep=["status_code"])
     j = per_key.join(last, "key", "left")

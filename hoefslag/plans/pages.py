@@ -99,21 +99,18 @@ def is_company_url(url) -> F.Column:
     return F.size(F.filter(F.split(url_path(url), "/"), lambda s: s != "")) == 2
 
 
-def company_records(register_pages: DataFrame, only_urls: DataFrame | None = None,
-                    ids: DataFrame | None = None) -> DataFrame:
+def company_records(register_pages: DataFrame) -> DataFrame:
     """One business record per company URL, from its latest successful fetch:
-    section address with prose fallback per field, and contacts. With
-    ``only_urls`` (a ``url`` column) only those pages are parsed; ``ids`` are
-    precomputed latest fetches (``operators.pages.latest_fetch_ids``)."""
-    latest = P.latest_page_per_url(register_pages, ids).filter(is_company_url(F.col("url")))
-    if only_urls is not None:
-        latest = latest.join(only_urls.select("url").distinct(), "url", "left_semi")
-    rec = company_fields(parse_pages(latest.select("page_id", "url", "html")))
-    return rec.select("page_id", "url", "name",
-                      F.coalesce("sec_pc6", "prose_pc6").alias("pc6"),
-                      F.coalesce("sec_street", "prose_street").alias("street"),
-                      F.coalesce("sec_place", "prose_place").alias("place"),
-                      "phone", "kvk", "contact")
+    section address with prose fallback per field, and contacts."""
+    companies = register_pages.filter(is_company_url(F.col("url")))
+    rec = company_fields(parse_pages(P.successful(companies).select("page_id", "url", "html")))
+    latest = P.latest_fetch_ids(companies).select("page_id")
+    return rec.join(latest, "page_id", "left_semi").select(
+        "page_id", "url", "name",
+        F.coalesce("sec_pc6", "prose_pc6").alias("pc6"),
+        F.coalesce("sec_street", "prose_street").alias("street"),
+        F.coalesce("sec_place", "prose_place").alias("place"),
+        "phone", "kvk", "contact")
 
 
 def company_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +153,9 @@ def is_detail_url(url) -> F.Column:
 def directory_records(directory_pages: DataFrame) -> DataFrame:
     """Business record of each detail page (latest successful fetch per url
     under the detail path): h1 count and name, address lines, phone link."""
-    latest = P.latest_page_per_url(directory_pages).filter(is_detail_url(F.col("url")))
-    out = detail_fields(parse_pages(latest.select("page_id", "url", "html")))
-    return out.select("page_id", "url", "h1_count", "name", "pc6", "street", "place", "phone")
+    details = directory_pages.filter(is_detail_url(F.col("url")))
+    out = detail_fields(parse_pages(P.successful(details).select("page_id", "url", "html")))
+    return out.join(P.latest_fetch_ids(details).select("page_id"), "page_id", "left_semi").select("page_id", "url", "h1_count", "name", "pc6", "street", "place", "phone")
 
 
 def directory_detail_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,10 +174,9 @@ def latest_search_ids(directory_pages: DataFrame) -> DataFrame:
 def search_hits(directory_pages: DataFrame) -> DataFrame:
     """Per searched postcode key: its latest successful search page, whether it
     found nothing, how many detail links it lists and the first one."""
-    ids = latest_search_ids(directory_pages)
-    pages = directory_pages.select("page_id", "html").join(ids, "page_id", "inner")
-    out = search_fields(parse_pages(pages))
-    return out.select("key", "page_id", "not_found", "n_hits", "first_hit_url")
+    pages = P.successful(directory_pages).filter(F.col("query_postcode").isNotNull())
+    out = search_fields(parse_pages(pages.select("page_id", "html")))
+    return out.join(latest_search_ids(directory_pages), "page_id").select("key", "page_id", "not_found", "n_hits", "first_hit_url")
 
 
 def parse_directory(directory_pages: DataFrame) -> DataFrame:

@@ -6,22 +6,22 @@ duplicates rows:
 
 * enrichment is a stream-static left join appended to a parquet sink (the file
   sink's commit log makes it exactly-once);
-* harvest and lookup depend on pages arriving in any order, so each
-  micro-batch stores its pages under its batch id (overwrite, hence
-  idempotent) and republishes the result over all pages so far as a new
-  version; readers take the newest version.
+* harvest and lookup keep tables of what the pages so far hold, and each
+  micro-batch writes the rows that its pages change, under its batch id, so that
+  running it again changes nothing (``streaming.harvesting``, ``streaming.answering``).
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hoefslag.plans.enrich import enrich
+from hoefslag.streaming.answering import LookupStore, lookup_batch
+from hoefslag.streaming.harvesting import HarvestStore, harvest_batch
 
 
 def stream_files(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
@@ -41,78 +41,27 @@ def enrich_stream(spark: SparkSession, source: str, schema: StructType, register
     return writer.start(sink)
 
 
-def latest_version(spark: SparkSession, store: str) -> DataFrame:
-    """The newest published result of a republishing stream, which may be empty.
-    Its number comes from the file names, since an empty result has no rows."""
-    out = spark.read.parquet(f"{store}/output")
-    newest = max(int(re.search(r"/version=([0-9]+)/", path)[1]) for path in out.inputFiles())
-    return out.filter(F.col("version") == newest).drop("version")
-
-
-def harvest_stream(spark: SparkSession, source: str, schema: StructType, locations: DataFrame, store: str,
-                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the harvested register current while crawled pages arrive.
-
-    Each micro-batch parses only its own pages, once, and stores their narrow
-    fetch metadata and parse outputs under its batch id (overwrite, so a
-    replay is idempotent). The register is then re-linked from the stored
-    outputs of all batches: latest fetch per url, index, place and company
-    links in visit order, allowlist and deduplication. No page is parsed
-    twice, and the result after the last page equals the batch harvest.
-    """
-    from hoefslag.plans.harvest import Crawl, harvest, parse_crawl
-
-    columns = ["postcode", "naam_manege", "straat_en_huisnummer", "plaats", "telefoonnummer", "place_url",
-               "company_url"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        meta = batch.select("page_id", "url", "fetched_at", "status_code",
-                            F.when(F.col("html").isNotNull(), F.lit("")).alias("html"))
-        meta.write.mode("overwrite").parquet(f"{store}/meta/batch={batch_id}")
-        parse_crawl(batch).write.mode("overwrite").parquet(f"{store}/parsed/batch={batch_id}")
-        all_meta = spark.read.parquet(f"{store}/meta").drop("batch")
-        all_parsed = spark.read.parquet(f"{store}/parsed").drop("batch")
-        crawl = Crawl(all_meta, parsed=all_parsed)
-        try:
-            crawl.require_index()
-        except RuntimeError:
-            return
-        result = harvest(crawl, locations).select(*columns)
-        result.write.mode("overwrite").parquet(f"{store}/output/version={batch_id}")
-
-    writer = (stream_files(spark, source, schema).writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint))
+def _each_batch(source: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                available_now: bool) -> StreamingQuery:
+    writer = source.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def lookup_stream(spark: SparkSession, source: str, schema: StructType, locations: DataFrame, store: str,
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Answer postcode lookups while search and detail pages arrive.
-
-    Each micro-batch parses only its own pages, once, and stores their fetch
-    metadata and parse outputs under its batch id (overwrite: a replay is
-    idempotent). The per-request outcomes are then rebuilt from the stored
-    outputs of all batches, so a request is answered once its search page has
-    arrived and corrected when a newer fetch or its detail page arrives;
-    requests whose pages never arrive stay 'error'.
-    """
-    from hoefslag.plans.lookup import Directory, lookup
-    from hoefslag.plans.pages import parse_directory
-
-    columns = ["location_id", "request", "status", "name", "street", "place", "phone"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        meta = batch.select("page_id", "url", "query_postcode", "fetched_at", "status_code",
-                            F.when(F.col("html").isNotNull(), F.lit("")).alias("html"))
-        meta.write.mode("overwrite").parquet(f"{store}/meta/batch={batch_id}")
-        parse_directory(batch).write.mode("overwrite").parquet(f"{store}/parsed/batch={batch_id}")
-        directory = Directory(spark.read.parquet(f"{store}/meta").drop("batch"),
-                              parsed=spark.read.parquet(f"{store}/parsed").drop("batch"))
-        lookup(locations, directory).select(*columns).write.mode("overwrite").parquet(
-            f"{store}/output/version={batch_id}")
-
-    writer = (stream_files(spark, source, schema).writeStream.foreachBatch(process)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+def harvest_stream(spark: SparkSession, source: str, schema: StructType, locations: DataFrame, store: str,
+                   checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the harvested register current while crawled pages arrive in any order.
+    Its tables are at ``store``; read the register with ``HarvestStore(spark, store).harvested()``."""
+    tables = HarvestStore(spark, store)
+    return _each_batch(stream_files(spark, source, schema),
+                       lambda batch, number: harvest_batch(spark, tables, batch, locations, number) and None,
+                       checkpoint, available_now)
+
+
+def lookup_stream(spark: SparkSession, source: str, schema: StructType, store: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Answer postcode lookups while search and detail pages arrive in any order. The
+    answers are at ``store``; ``LookupStore(spark, store).lookup(locations)`` gives one row per request."""
+    tables = LookupStore(spark, store)
+    return _each_batch(stream_files(spark, source, schema),
+                       lambda batch, number: lookup_batch(spark, tables, batch, number) and None, checkpoint, available_now)
