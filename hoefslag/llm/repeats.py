@@ -196,11 +196,38 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict(repeated_windows(parts))
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each different window once, at its first place in this task, and the stretches of
+        those that came up here before (window null), which are settled."""
+        first: dict[bytes, tuple[int, int]] = {}
+        later: list[tuple[int, int]] = []
+
+        def passed_on() -> pa.RecordBatch:
+            spans: list[list[int]] = []
+            for doc, start in sorted(later):
+                if spans and spans[-1][0] == doc and start <= spans[-1][2]:
+                    spans[-1][2] = start + WINDOW
+                else:
+                    spans.append([doc, start, start + WINDOW])
+            found = [(None, *span) for span in spans] + [(key, doc, at, at + WINDOW) for key, (doc, at) in first.items()]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(values, kind) for values, kind in zip(
+                    zip(*found, strict=True) if found else [[]] * 4, [pa.binary(), *[pa.int64()] * 3], strict=True)],
+                ["window", "doc", "start", "stop"])
+
         for row in (row for batch in batches for row in batch.to_pylist()):
-            part, at = row["part"], range(len(row["part"]) - WINDOW + 1)
-            yield pa.RecordBatch.from_pydict({
-                "window": [xxhash.xxh3_128_digest(part[i:i + WINDOW]) for i in at],
-                "doc": [row["doc"]] * len(at), "start": [row["start"] + i for i in at]})
+            part, doc, start = row["part"], row["doc"], row["start"]
+            for i in range(len(part) - WINDOW + 1):
+                key, place = xxhash.xxh3_128_digest(part[i:i + WINDOW]), (doc, start + i)
+                known = first.setdefault(key, place)
+                if place < known:
+                    first[key], place, known = place, known, place
+                if place != known:
+                    later.append(place)
+            if len(first) + len(later) > WAITING:
+                yield passed_on()
+                first.clear()
+                later.clear()
+        yield passed_on()
 
     folder = work_folder(spark, "repeats")
     docs.mapInArrow(cut, "share long, segments binary") \
@@ -214,11 +241,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     met = spark.read.parquet(f"{folder}/texts")
     compared = met.filter("cluster >= 0").repartition("cluster").sortWithinPartitions("cluster").mapInArrow(compare, FOUND)
     # An anchor with too many segments lies in a string that is common by itself: its windows are counted one by one.
-    common = met.filter("cluster < 0").mapInArrow(windows, "window binary, doc long, start long")
-    first = common.groupBy(F.col("window").alias("_w")).agg(F.min(F.struct("doc", "start")).alias("first"))
-    later = left_join_unique(common, first, F.col("window"), "_w", ["first"]).filter(F.struct("doc", "start") != F.col("first"))
+    met.filter("cluster < 0").mapInArrow(windows, "window binary, doc long, start long, stop long").write.parquet(f"{folder}/common")
+    common = spark.read.parquet(f"{folder}/common")
+    places = common.filter("window is not null")
+    first = places.groupBy(F.col("window").alias("_w")).agg(F.min(F.struct("doc", "start")).alias("first"))
+    later = left_join_unique(places, first, F.col("window"), "_w", ["first"]).filter(F.struct("doc", "start") != F.col("first"))
     removed = found.filter("cluster is null").select("doc", "start", "stop")
-    return removed.union(compared.select("doc", "start", "stop")).union(later.select("doc", "start", F.col("start") + WINDOW))
+    for more in (compared, common.filter("window is null"), later):
+        removed = removed.union(more.select("doc", "start", "stop"))
+    return removed
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
