@@ -31,7 +31,7 @@ REACH = WINDOW - ANCHOR + 1  # anchors to choose from in a window
 DOCS_PER_SHARE = 500
 WAITING = 1 << 20  # segments a task gathers before it passes them on
 MOST_SEGMENTS = 32  # different ones of an anchor in one suffix array
-ARRAY_BYTES = 1 << 18  # about as much text goes into one suffix array
+ARRAY_BYTES = 1 << 14  # about as much text goes into one suffix array; short ones stay in the processor's cache
 
 SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("size", "<u2"),
                     ("at", "<u2")])  # at: the anchor, counted from the start
