@@ -232,16 +232,16 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     folder = work_folder(spark, "repeats")
     docs.mapInArrow(cut, "share long, segments binary") \
         .withColumn("spread", F.when(F.col("share") < 0, F.xxhash64("segments"))) \
-        .groupBy("share", "spread").applyInArrow(settle, FOUND).write.parquet(f"{folder}/segments")
+        .groupBy("share", "spread").applyInArrow(settle, FOUND).write.option("compression", "zstd").parquet(f"{folder}/segments")
     found = spark.read.parquet(f"{folder}/segments")
     wanted = found.filter("cluster is not null").groupBy(F.col("doc").alias("id")) \
         .agg(F.collect_list(F.struct("cluster", "start", "stop")).alias("spans"))
     docs.join(wanted, "id").select("id", "text", "spans") \
-        .mapInArrow(texts, "cluster long, doc long, start long, part binary").write.parquet(f"{folder}/texts")
+        .mapInArrow(texts, "cluster long, doc long, start long, part binary").write.option("compression", "zstd").parquet(f"{folder}/texts")
     met = spark.read.parquet(f"{folder}/texts")
     compared = met.filter("cluster >= 0").repartition("cluster").sortWithinPartitions("cluster").mapInArrow(compare, FOUND)
     # An anchor with too many segments lies in a string that is common by itself: its windows are counted one by one.
-    met.filter("cluster < 0").mapInArrow(windows, "window binary, doc long, start long, stop long").write.parquet(f"{folder}/common")
+    met.filter("cluster < 0").mapInArrow(windows, "window binary, doc long, start long, stop long").write.option("compression", "zstd").parquet(f"{folder}/common")
     common = spark.read.parquet(f"{folder}/common")
     places = common.filter("window is not null")
     first = places.groupBy(F.col("window").alias("_w")).agg(F.min(F.struct("doc", "start")).alias("first"))
