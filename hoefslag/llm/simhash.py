@@ -137,11 +137,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that have a near duplicate of smaller id.
-    Rows that share an id are one document."""
-    others = near_duplicates(docs, id_col, text_col).filter(~F.col(id_col).eqNullSafe(F.col("component_id"))) \
-        .select(F.col(id_col).alias("_other")).checkpoint()
-    return docs.join(others, docs[id_col].eqNullSafe(others["_other"]), "left_anti")
+    """``docs`` with one row of each group of near duplicates: that of the smallest id. Rows
+    without an id come after all others, and of rows that share an id any one may stay."""
+    shared_dir(docs.sparkSession)
+    order = F.struct(F.col(f"`{id_col}`").isNull().alias("nameless"), F.col(f"`{id_col}`").alias("id"),
+                     F.monotonically_increasing_id().alias("row"))
+    rows = docs.withColumn("_order", order).checkpoint()  # which fixes the rows' numbers
+    others = near_duplicates(rows, "_order", text_col).filter(F.col("_order") != F.col("component_id")) \
+        .select(F.col("_order.row").alias("_other")).checkpoint()
+    return rows.join(others, rows["_order.row"] == others["_other"], "left_anti").drop("_order")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

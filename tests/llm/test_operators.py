@@ -71,6 +71,14 @@ def test_near_duplicates(docs, texts, none, monkeypatch, largest):
     assert simhash.near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    draw = random.Random(12)
+    one, two, three = (" ".join(draw.choices("abcdefgh", k=50)) for _ in range(3))
+    rows = [(2, one), (2, one), (None, one), (None, two), (None, two), (None, three), (5, None), (None, None)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(2, one), (None, two), (None, three), (5, None)]))
+
+
 def test_suffix_array_order():
     draw = random.Random(2)
     for _ in range(500):
