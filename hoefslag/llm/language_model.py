@@ -19,7 +19,7 @@ task or driver ever holds the whole vocabulary.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -39,10 +39,11 @@ OWN = 16  # classes of one word on each level; the very first one is the end of
 SHARED_BITS = 4
 CLASSES = OWN + (1 << SHARED_BITS)
 FEATURE_BITS = 12  # for features of each kind on the first level; one more on each further level
-CONTEXT_BITS = 20  # of a hashed word before; a last class has fewer rows of features than that
+CONTEXT_BITS = 20  # of a hashed word before, as sent to the task of a last class
 PRIOR = 4.0  # tokens' worth of trust in a decision without a feature
 ROUNDS = 4  # between which the tasks' weights are averaged; each learns from other blocks
 BATCH = 1 << 15
+ROWS_A_PART = 256  # of the weights that are averaged together
 RATE = 0.3
 ADDED = 0.1  # to each count
 
@@ -60,6 +61,15 @@ def unpacked(data: bytes, kind: str) -> np.ndarray:
     return np.frombuffer(planes.T.tobytes(), kind)
 
 
+def joined(words: Iterable[bytes]) -> bytes:
+    """Words in one compressed piece."""
+    return zstandard.compress(b" ".join(words), 1)
+
+
+def parted(data: bytes) -> list[bytes]:
+    return zstandard.decompress(data).split()
+
+
 def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as word numbers. Number 0 is the end of a text; ``times`` counts
     each word in texts to learn from."""
@@ -71,7 +81,7 @@ def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learnt = np.repeat(~np.array(held_out, bool), sizes)
         times = np.bincount(ids[learnt], minlength=len(known) + 1).astype("<i8")
         row = ((TaskContext.get().partitionId() << 24) + made, doc_ids, held_out, np.array(sizes, "<i4").tobytes(),
-               packed(ids), b" ".join(known), packed(times), int(times[0]),
+               packed(ids), joined(known), packed(times), int(times[0]),
                len(ids))
         made += 1
         names = [part.split()[0] for part in BLOCKS.split(", ")]
@@ -122,14 +132,14 @@ def summed(table: pa.Table, levels: int) -> pa.Table:
     and under block -1 the totals and the most frequent words."""
     rows, total = table.to_pylist(), defaultdict(int)
     for row in rows:
-        row["words"] = row["words"].split()
+        row["words"] = parted(row["words"])
         for word, n in zip(row["words"], unpacked(row["times"], "<i8").tolist(), strict=True):
             total[word] += n
     out = [(r["block"], r["places"], packed(np.array([total[w] for w in r["words"]], "<i8")), b"") for r in rows]
     learnt = {word: n for word, n in total.items() if n}
     top = sorted(learnt, key=lambda w: (-learnt[w], w))[:OWN * levels]
     sums = np.array([sum(learnt.values()), len(learnt), *(learnt[w] for w in top)], "<i8")
-    out.append((-1, b"", sums.tobytes(), b" ".join(top)))
+    out.append((-1, b"", sums.tobytes(), joined(top)))
     return pa.table(dict(zip(("block", "places", "times", "words"), map(list, zip(*out, strict=True)), strict=True)))
 
 
@@ -195,19 +205,19 @@ def decisions(model: Model, ids: np.ndarray, words: list[bytes], use: np.ndarray
 
 def chances(weights: np.ndarray, rows: tuple[np.ndarray, ...]) -> np.ndarray:
     """Probability of each class at each word."""
-    values = weights[rows[0]]
+    values = weights.take(rows[0], 0)
     for others in rows[1:]:
-        values += weights[others]
+        values += weights.take(others, 0)
     values -= values.max(1, keepdims=True)
     np.exp(values, out=values)
-    values /= values.sum(1, keepdims=True)
+    values /= (values @ np.ones(values.shape[1], np.float32))[:, None]
     return values
 
 
 def opened(row: dict) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Word numbers, text sizes and words of a block."""
     ids = unpacked(row["tokens"], "<i4")
-    return ids, np.frombuffer(row["sizes"], "<i4"), row["words"].split()
+    return ids, np.frombuffer(row["sizes"], "<i4"), parted(row["words"])
 
 
 def trained(weights: list[np.ndarray], model: Model, row: dict, seen: list[np.ndarray]) -> None:
@@ -220,7 +230,8 @@ def trained(weights: list[np.ndarray], model: Model, row: dict, seen: list[np.nd
         for rows in kinds:
             order = np.argsort(rows.astype(np.uint16) if len(weights[level]) < 1 << 16 else rows, kind="stable")  # far faster
             first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-            which, slope = rows[order[first]], np.add.reduceat(error[order], first, axis=0)
+            pairs = error.take(order, 0).view(np.complex64)  # sums two columns at a time
+            which, slope = rows[order[first]], np.add.reduceat(pairs, first, axis=0).view(np.float32)
             seen[level][which] += slope * slope  # steps shrink with the slopes seen so far
             weights[level][which] -= RATE * slope / np.sqrt(seen[level][which] + 1e-6)
 
@@ -243,7 +254,7 @@ def by_class(model: Model, row: dict) -> Iterator[dict]:
     kind = of[ids[places]]
     for own, part in zip(np.split(members, begins[1:]), np.split(places, np.flatnonzero(np.diff(kind)) + 1), strict=True):
         if len(part):
-            yield {"class": int(of[own[0]]), "block": row["block"], "words": b" ".join([words[i - 1] for i in own.tolist()]),
+            yield {"class": int(of[own[0]]), "block": row["block"], "words": joined([words[i - 1] for i in own.tolist()]),
                    "held_out": np.array(row["held_out"], bool)[text[part]].tobytes(),
                    "tokens": packed(number[ids[part]]), "before": packed(hashed[before[part]] >> np.uint32(32 - CONTEXT_BITS)),
                    "skipped": packed(hashed[skipped[part]] >> np.uint32(32 - CONTEXT_BITS)), "texts": packed(np.diff(text[part], prepend=np.int32(0)))}
@@ -300,7 +311,7 @@ def class_scores(table: pa.Table) -> pa.Table:
     """Learn to tell the words of one last class apart; sum the log10 probabilities by text."""
     rows, number, parts = table.to_pylist(), {}, []
     for row in rows:
-        own = np.array([number.setdefault(word, len(number)) for word in row["words"].split()], np.int64)
+        own = np.array([number.setdefault(word, len(number)) for word in parted(row["words"])], np.int64)
         parts.append((own[unpacked(row["tokens"], "<i4")], unpacked(row["before"], "<u4"),
                       unpacked(row["skipped"], "<u4"), np.frombuffer(row["held_out"], bool)))
     words, before, skipped, held = map(np.concatenate, zip(*parts, strict=True))
@@ -315,18 +326,31 @@ def class_scores(table: pa.Table) -> pa.Table:
     for row, part in zip(rows, parts, strict=True):
         steps = unpacked(row["texts"], "<i4")
         first = np.flatnonzero(np.append(1, steps[1:]))
-        sums = np.add.reduceat(values[done:done + len(steps)], first)
-        sums = (np.round(sums * 1024) / 1024).astype("<f4")  # far finer than the weights are known, and half the size
+        sums = np.add.reduceat(values[done:done + len(steps)], first).astype("<f4")
         out.append((row["block"], packed(np.cumsum(steps)[first].astype("<i4")), packed(sums)))
         done += len(part[0])
     return pa.table(dict(zip(("block", "texts", "sums"), map(list, zip(*out, strict=True)), strict=True)))
 
 
+def mean_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of one part of the weights over the tasks that have learned each row."""
+    total, tasks = np.zeros((ROWS_A_PART, CLASSES)), np.zeros((ROWS_A_PART, 1))
+    level = part = None
+    for batch in batches:
+        for row in batch.to_pylist():
+            level, part, used = row["level"], row["part"], np.frombuffer(row["used"], bool)
+            total[used] += np.frombuffer(row["weights"], np.float32).reshape(-1, CLASSES)
+            tasks[used] += 1
+    used = tasks[:, 0] > 0
+    yield pa.RecordBatch.from_pydict({"level": [level], "part": [part], "used": [used.tobytes()],
+                                      "weights": [(total[used] / tasks[used]).astype(np.float32).tobytes()]})
+
+
 def train(blocks: DataFrame, model: Model, columns: list[str]) -> None:
     """Distributed training: in each round tasks start from common weights and learn
     from their blocks; the mean of their weights starts the next round."""
     spark = blocks.sparkSession
-    names = [f"w{i}" for i in range(CLASSES)]
+    parts = "level long, part long, used binary, weights binary"
     for number in range(ROUNDS):
         shared = spark.sparkContext.broadcast(model)
 
@@ -338,15 +362,20 @@ def train(blocks: DataFrame, model: Model, columns: list[str]) -> None:
                         weights, seen = [w.copy() for w in own.weights], [np.zeros_like(w) for w in own.weights]
                     trained(weights, own, row, seen)
             for level, values in enumerate(weights or ()):
-                used = np.flatnonzero(seen[level].any(1))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(used), level)), pa.array(used),
-                                                  *map(pa.array, values[used].T)], ["level", "row", *names])
+                for at in range(0, len(values), ROWS_A_PART):
+                    used = np.zeros(ROWS_A_PART, bool)
+                    used[:len(values) - at] = seen[level][at:at + ROWS_A_PART].any(1)
+                    if used.any():
+                        yield pa.RecordBatch.from_pydict({
+                            "level": [level], "part": [at // ROWS_A_PART], "used": [used.tobytes()],
+                            "weights": [values[at + np.flatnonzero(used)].tobytes()]})
 
         means = blocks.filter(F.pmod(F.xxhash64("block"), F.lit(ROUNDS)) == number).select(*columns) \
-            .mapInArrow(learn, "level long, row long, " + ", ".join(f"{n} float" for n in names)) \
-            .groupBy("level", "row").agg(*(F.avg(n).alias(n) for n in names)).toPandas()  # follows the classes, not the texts
-        for level, part in means.groupby("level"):
-            model.weights[level][part["row"]] = part[names].to_numpy(np.float32)
+            .mapInArrow(learn, parts).groupBy("level", "part").applyInArrow(mean_weights, parts) \
+            .collect()  # follows the classes, not the texts
+        for row in means:
+            used = row.part * ROWS_A_PART + np.flatnonzero(np.frombuffer(row.used, bool))
+            model.weights[row.level][used] = np.frombuffer(row.weights, np.float32).reshape(-1, CLASSES)
 
 
 def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -371,7 +400,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
-            words, times = row["words"].split(), unpacked(row["times"], "<i8")
+            words, times = parted(row["words"]), unpacked(row["times"], "<i8")
             share = last_class(hashes(words), levels)
             order = np.argsort(share, kind="stable")
             for places in np.split(order, np.flatnonzero(np.diff(share[order])) + 1):
@@ -379,7 +408,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
                     yield pa.RecordBatch.from_pydict({
                         "share": [int(share[places[0]])], "block": [row["block"]],
                         "places": [packed((places + 1).astype("<i4"))],
-                        "words": [b" ".join([words[i] for i in places.tolist()])],
+                        "words": [joined([words[i] for i in places.tolist()])],
                         "times": [packed(times[places + 1])]})
 
     blocks.select("block", "words", "times") \
@@ -392,7 +421,7 @@ def score_texts(docs: DataFrame, held_out: str, id_col: str = "doc_id", text_col
     for row in counts.filter("block = -1").select("times", "words").toLocalIterator():  # a small row for each class
         sums = np.frombuffer(row.times, "<i8").tolist()
         learnt, distinct = learnt + sums[0], distinct + sums[1]
-        top |= dict(zip(map(bytes, row.words.split()), sums[2:], strict=True))
+        top |= dict(zip(parted(row.words), sums[2:], strict=True))
     model = Model(learnt, distinct, levels, own_classes(top, levels))
     train(blocks, model, ["block", "sizes", "tokens", "words", "held_out"])
     shared = spark.sparkContext.broadcast(model)
