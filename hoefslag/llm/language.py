@@ -2,8 +2,8 @@
 
 The frequent character sequences (four bytes) of every language go into one
 Bloom filter per language. The filters lie side by side: slot i holds bit i of
-all of them as one integer, so a few reads and an AND tell which languages know
-a sequence. A text's language is the one that knows most of its sequences, after
+all of them in one integer for every 64 languages, so a few reads and an AND tell
+which languages know a sequence. A text's language is the one that knows most of its sequences, after
 taking off the hits that the fill of its filter gives by chance.
 """
 
@@ -23,7 +23,7 @@ from hoefslag.session import ship_package
 
 SLOT_BITS = 20
 HASHES = 3
-MOST_LANGUAGES = 64
+MASK_BITS = 64
 LEAST_SHARE = 2e-5  # of a language's sequences; so at most 50,000 of each language are kept
 LEAST_OF_BEST = 0.2  # of the greatest share any language has: less is a trace of foreign words
 UNKNOWN = "und"
@@ -44,16 +44,20 @@ def slots(found: np.ndarray) -> Iterator[np.ndarray]:
 @dataclass
 class LanguageFilters:
     languages: list[str]
-    masks: np.ndarray  # one integer for each slot, one bit in it for each language
+    masks: list[np.ndarray]  # for every 64 languages: an integer for each slot, a bit in it for each language
     chance: np.ndarray  # share of unknown sequences that each filter takes for known
 
     @classmethod
     def of(cls, languages: list[str], known: dict[str, np.ndarray]) -> LanguageFilters:
-        masks = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << max(1, len(languages))) - 1))
-        for bit, language in enumerate(languages):
-            for at in slots(known[language]):
-                masks[at] |= masks.dtype.type(1 << bit)
-        fill = [np.mean(masks >> masks.dtype.type(bit) & masks.dtype.type(1)) for bit in range(len(languages))]
+        masks, fill = [], []
+        for at in range(0, len(languages), MASK_BITS):
+            group = languages[at:at + MASK_BITS]
+            mask = np.zeros(1 << SLOT_BITS, np.min_scalar_type((1 << len(group)) - 1))
+            for bit, language in enumerate(group):
+                for slot in slots(known[language]):
+                    mask[slot] |= mask.dtype.type(1 << bit)
+            fill += [np.count_nonzero(mask & mask.dtype.type(1 << bit)) / len(mask) for bit in range(len(group))]
+            masks.append(mask)
         return cls(languages, masks, np.array(fill, float) ** HASHES)
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -62,20 +66,24 @@ class LanguageFilters:
             return UNKNOWN, 0.0
         found = sequences(text)
         first, *others = slots(found)
-        held = self.masks[first]
-        for at in others:
-            held &= self.masks[at]
-        hits = np.array([np.count_nonzero(held & held.dtype.type(1 << bit)) for bit in range(len(self.languages))])
+        hits = []
+        for mask in self.masks:
+            held = mask[first]
+            for at in others:
+                held &= mask[at]
+            hits += [np.count_nonzero(held & held.dtype.type(1 << bit))
+                     for bit in range(min(MASK_BITS, len(self.languages) - len(hits)))]
+        hits = np.array(hits)
         shares = (hits / len(found) - self.chance) / np.maximum(1 - self.chance, 1e-9)
         best = int(np.argmax(shares))
         return self.languages[best], float(np.clip(shares[best], 0, 1))
 
 
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
-    """Filters from all rows that have a text and a language (64 languages at most).
+    """Filters from all rows that have a text and a language.
 
-    Sequences are counted over all these texts. What reaches the driver is bounded
-    by the least share, whatever the number of texts.
+    Sequences are counted over all these texts. What reaches the driver follows the
+    number of languages: at most 50,000 sequences of each, by the least share.
     """
     ship_package(docs.sparkSession)
 
@@ -108,18 +116,17 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = labelled.mapInArrow(count, "lang string, found long, times long") \
         .groupBy("lang", "found").agg(F.sum("times").alias("times")).checkpoint()
-    totals = counts.groupBy("lang").agg(F.sum("times").alias("total")).limit(MOST_LANGUAGES + 1).toPandas()
-    languages = sorted(totals["lang"])
-    if len(languages) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
-    total = dict(zip(totals["lang"], totals["total"].tolist(), strict=True))
-    share = F.col("times") / F.create_map(*(F.lit(x) for pair in total.items() for x in pair))[F.col("lang")] \
-        if total else F.lit(0.0)
-    kept = counts.withColumn("share", share).filter(F.col("share") >= LEAST_SHARE) \
+    totals = counts.groupBy("lang").agg(F.sum("times").alias("total")).toPandas().sort_values("lang")
+    languages = totals["lang"].tolist()
+    numbers = docs.sparkSession.createDataFrame(
+        list(zip(languages, range(len(languages)), totals["total"].tolist(), strict=True)), "lang string, number int, total long")
+    kept = counts.join(F.broadcast(numbers), "lang").withColumn("share", F.col("times") / F.col("total")) \
+        .filter(F.col("share") >= LEAST_SHARE) \
         .withColumn("best", F.max("share").over(Window.partitionBy("found"))) \
-        .filter(F.col("share") >= LEAST_OF_BEST * F.col("best")).select("lang", "found").toPandas()
-    return LanguageFilters.of(languages, {
-        lang: kept["found"][kept["lang"] == lang].to_numpy().astype(np.uint32) for lang in languages})
+        .filter(F.col("share") >= LEAST_OF_BEST * F.col("best")).select("number", "found").toPandas().sort_values("number")
+    ends = np.searchsorted(kept["number"], np.arange(1, len(languages)))
+    parts = np.split(kept["found"].to_numpy().astype(np.uint32), ends)
+    return LanguageFilters.of(languages, dict(zip(languages, parts, strict=False)))
 
 
 def predicted(docs: DataFrame, filters: LanguageFilters, text_col: str = "text", out: str = "_language") -> DataFrame:

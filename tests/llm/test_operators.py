@@ -132,6 +132,15 @@ def test_language_held_out(spark, none):
     assert language.learn(none).predict("abc") == ("und", 0.0)
 
 
+def test_more_than_64_languages(spark):
+    draw = random.Random(4)  # invented languages of six words each
+    words = {f"l{i}": ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(6)] for i in range(100)}
+    rows = [(lang, " ".join(draw.choices(own, k=30))) for lang, own in words.items() for _ in range(3)]
+    filters = language.learn(spark.createDataFrame(rows, "lang string, text string"))
+    assert len(filters.languages) == 100
+    assert all(filters.predict(" ".join(own))[0] == lang for lang, own in words.items())
+
+
 def test_personal_data(docs, none):
     # All addresses and numbers are made up; the card and account numbers are published test numbers.
     text = ("\U0001F40E a.b@c.example, x@y 300.1.1.1 10.0.0.1.5 card 4111 1111 1111 1111 or 4111 1111 1111 1112 "
@@ -166,22 +175,61 @@ def test_tokens_match_the_library(texts):
     assert grown.ids() == bpe.Encoding(own.vocabulary, b"abersdthing").ids()
 
 
-def test_shortages_go_to_siblings_first():
-    root = mixing.tree_of([(("a", "x"), 10), (("a", "y"), 1000), (("b", "z"), 1000)])
-    mixing.hand_down(root, 1000, {}, epochs=1)
-    budget = {path: part for path, _, part in mixing.leaf_budgets(root)}
-    assert budget["a", "x"] <= 10 and sum(budget.values()) == pytest.approx(1000)
-    assert budget["a", "x"] + budget["a", "y"] == pytest.approx(budget["b", "z"], rel=0.02)
+def shared_out(budget: float, rooms: dict, weights: dict) -> dict:
+    """Budgets of siblings, handing on what the full ones leave again and again."""
+    out, open_ = {}, dict(rooms)
+    while open_:
+        total = sum(weights[name] for name in open_)
+        part = {name: budget * weights[name] / total for name in open_}
+        full = [name for name in open_ if part[name] >= open_[name]]
+        for name in full or list(open_):
+            out[name] = min(part[name], open_.pop(name))
+        budget -= sum(out[name] for name in full)
+    return out
+
+
+@pytest.mark.parametrize("share", [0.3, 1.0, 2.5, 9.0])
+def test_budgets_match_repeated_sharing(spark, share):
+    draw = random.Random(7)
+    leaves = {(a, b, c): draw.choice([1, 50, 50, draw.randint(1, 10**5)])
+              for a in ("long", "x", None) for b in ("long", None, "") for c in ("long", "s", "t", None) if draw.random() < 0.9}
+    given = {"domain": {"long": 3.0}, "source": {"s": 0.2}}  # one name on all levels, weighted on one
+    expected = {(): min(share, 4) * sum(leaves.values())}
+    for depth, level in enumerate(mixing.LEVELS):
+        for parent in {leaf[:depth] for leaf in leaves}:
+            sizes = Counter()
+            for leaf, n in leaves.items():
+                if leaf[:depth] == parent:
+                    sizes[leaf[:depth + 1]] += n
+            expected |= shared_out(expected[parent], {k: 4 * n for k, n in sizes.items()}, {
+                k: given.get(level, {}).get(k[-1], 1.0) * n ** mixing.DAMPING for k, n in sizes.items()})
+    table = spark.createDataFrame([(list(leaf), n) for leaf, n in leaves.items()], "_leaf array<string>, n long")
+    found = {tuple(row._leaf): row.budget for row in mixing.leaf_budgets(table, given, share).collect()}
+    assert found == {leaf: pytest.approx(expected[leaf]) for leaf in leaves}
+
+
+def test_nothing_for_weight_zero(spark):
+    table = spark.createDataFrame([(["a", "b", "c"], 10), (["a", "b", "d"], 10)], "_leaf array<string>, n long")
+    found = mixing.leaf_budgets(table, {"source": {"c": 0.0}}).collect()
+    assert {row._leaf[2]: row.budget for row in found} == {"c": 0.0, "d": pytest.approx(20)}
 
 
 def test_mix_fills_each_leaf(docs, none):
-    mixed = [mixing.mix(docs, F.lit("all"), {"b": weight}).select("source", "_mix.*").collect() for weight in (0.2, 5.0)]
+    mixed = [mixing.mix(docs, F.lit("all"), {"source": {"b": weight}}).select("source", "_mix.*").collect() for weight in (0.2, 5.0)]
     less, more = (sum(row.epochs * row.n_tokens for row in rows if row.source == "b") for rows in mixed)
     assert less < more and all(len(rows) == docs.count() for rows in mixed)
     assert max(row.epochs for rows in mixed for row in rows) <= mixing.MOST_EPOCHS
     assert mixing.mixed(docs).columns == docs.columns and mixing.mixed(none).count() == 0
 
 
+def test_more_leaves_than_are_broadcast(docs, monkeypatch):
+    table = docs.withColumn("n", F.lit(1))
+    mixed = lambda: sorted(map(str, mixing.mix(table, mixing.length_domain(), mixing.WEIGHTS, 0.7).select("doc_id", "n", "_mix").collect()))
+    expected = mixed()
+    monkeypatch.setattr(mixing, "BROADCAST_LEAVES", 5)
+    assert mixed() == expected and len(expected) == docs.count()
+
+
 def test_language_model_base_score(docs, texts, none):
     held = lambda i: i % 5 == 0
     words = [[*(text or "").encode().lower().split(), b""] for text in texts]
