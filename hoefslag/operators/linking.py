@@ -13,7 +13,7 @@ HOT_KEYS = 200
 
 
 def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_key: str,
-                     right_cols: Sequence[str]) -> DataFrame:
+                     right_cols: Sequence[str], keys_in: DataFrame | None = None) -> DataFrame:
     """Many-to-one left equi-join: every left row once, with the right row of its
     key (``right`` holds at most one row per key) or nulls.
 
@@ -24,13 +24,16 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_
     a key nothing matches, which spreads them evenly. That hash is a fixed value
     of the row, so filters on the result still reach the scan below. Keys of a
     stream can't be counted ahead; its micro-batches are joined as they are.
+    Where ``left`` is itself a join, ``keys_in`` names the rows to count keys in, so that
+    the join isn't computed for it.
     """
     keyed = left.withColumn("_key", left_key)
     unique = right.select(F.col(right_key).alias("_right_key"), F.struct(*right_cols).alias("_right"))
     if left.isStreaming:
         met = keyed.join(unique, F.col("_key") == F.col("_right_key"), "left")
         return met.select(*(F.col(f"`{c}`") for c in left.columns), *(F.col("_right")[c].alias(c) for c in right_cols))
-    hot = (keyed.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
+    counted = keyed if keys_in is None else keys_in.withColumn("_key", left_key)
+    hot = (counted.filter(F.col("_key").isNotNull()).groupBy("_key").agg(F.count(F.lit(1)).alias("_rows"))
            .orderBy(F.desc("_rows"), "_key").limit(HOT_KEYS).select(F.col("_key").alias("_hot_key")))
     hot = hot.join(unique, hot["_hot_key"] == unique["_right_key"], "left") \
         .select("_hot_key", F.col("_right").alias("_hot_right"))
