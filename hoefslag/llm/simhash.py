@@ -138,14 +138,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def keep_first(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that of the smallest id. Rows
-    without an id come after all others, and of rows that share an id any one may stay."""
-    shared_dir(docs.sparkSession)
-    order = F.struct(F.col(f"`{id_col}`").isNull().alias("nameless"), F.col(f"`{id_col}`").alias("id"),
-                     F.monotonically_increasing_id().alias("row"))
-    rows = docs.withColumn("_order", order).checkpoint()  # which fixes the rows' numbers
-    others = near_duplicates(rows, "_order", text_col).filter(F.col("_order") != F.col("component_id")) \
-        .select(F.col("_order.row").alias("_other")).checkpoint()
-    return rows.join(others, rows["_order.row"] == others["_other"], "left_anti").drop("_order")
+    without an id come after all others, and of rows that share an id any one may stay.
+
+    A row is known by its id and the digest of its text, so texts aren't stored on the way. Only
+    rows that are chosen and still occur more than once are shuffled.
+    """
+    id_ = F.col(f"`{id_col}`")
+    digest = F.unhex(F.md5(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary")))
+    rows = docs.withColumn("_order", F.struct(id_.isNull().alias("nameless"), id_.alias("id"), digest.alias("digest")))
+    found = near_duplicates(rows.select("_order", F.col(f"`{text_col}`").alias("text")), "_order", "text") \
+        .groupBy("_order").agg(F.min("component_id").alias("first"), F.count(F.lit(1)).alias("n"))
+    decided = found.select(F.col("_order").alias("_row"), (F.col("_order") != F.col("first")).alias("_other"), "n") \
+        .filter("_other OR n > 1").select("_row", "_other").checkpoint()
+    same = rows["_order"].eqNullSafe(decided["_row"])
+    once = rows.join(decided, same, "left_anti").drop("_order")
+    repeated = rows.join(decided.filter("NOT _other"), same, "left_semi").groupBy("_order") \
+        .agg(F.first(F.struct(*(F.col(f"`{c}`") for c in docs.columns))).alias("_kept"))
+    return once.unionByName(repeated.select("_kept.*"))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
