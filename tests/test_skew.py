@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from pyspark.sql import functions as F
 
-from hoefslag.plans.enrich import enrich
+from hoefslag.plans.enrich import enrich, enrich_all_names
 
 SKEW_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -77,6 +78,21 @@ def test_hot_postcode_without_broadcast_is_complete(spark):
     assert "SortMergeJoin" in plan
 
 
+def test_long_values_of_hot_postcodes_are_attached_after_the_shuffle(spark):
+    locations, register = _frames(spark)
+    old = {k: spark.conf.get(k, None) for k in SKEW_CONF}
+    try:
+        for k, v in SKEW_CONF.items():
+            spark.conf.set(k, v)
+        out = enrich_all_names(locations, register)
+        plan = _plan(out)
+        assert out.filter("pc6 = '1234AB' AND names = 'Stal 0' AND n_rows = 1").count() == 10000
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert re.findall("BroadcastHashJoin|SortMergeJoin", plan)[0] == "BroadcastHashJoin"
+
+
 def test_small_register_side_is_broadcast(spark):
     locations, register = _frames(spark)
     out = enrich(locations, register)
