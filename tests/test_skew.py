@@ -120,3 +120,17 @@ def test_hot_postcode_is_not_gathered_in_one_task(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     # A third of all rows share one postcode; spread evenly, no partition comes near that.
     assert max(row["count"] for row in rows) < 30000 / 4
+
+
+def test_hot_postcode_is_spread_by_the_shuffle_itself(spark):
+    locations, register = _frames(spark)
+    conf = SKEW_CONF | {"spark.sql.adaptive.skewJoin.enabled": "false"}  # no partition is split afterwards
+    old = {k: spark.conf.get(k, None) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        rows = enrich(locations, register).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert max(row["count"] for row in rows) < 30000 / 4
