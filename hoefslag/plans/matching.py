@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoefslag.functions.postcodes import PLACEHOLDER, normalize_postcode, valid_pc6
 from hoefslag.functions.text import utrim
-from hoefslag.operators.dedupe import first_per_key
 from hoefslag.operators.linking import left_join_unique
 from hoefslag.plans import sqlbits as q
 from hoefslag.plans.columns import find_column
@@ -28,18 +27,25 @@ def most_similar(names: DataFrame, register: DataFrame) -> DataFrame:
     the greatest share of words in common, if any has one.
 
     Both sides are reduced to different sets of words per postcode before they meet
-    on a shared word, so the rows behind a name never multiply.
+    on a shared word. A pair is scored where it meets and only the best one goes on, so
+    no pairs are shuffled. A score is one number, the similarity above the place of the business
+    in the order of names. It tells similarities apart for names with up to 32,000 words.
     """
     candidates = register.select(valid_pc6(normalize_postcode("postcode")).alias("pc6"),
                                  name_words("naam_manege").alias("reg_words"), "naam_manege", "seq")
     candidates = candidates.filter(F.col("pc6").isNotNull() & F.col("reg_words").isNotNull()) \
-        .groupBy("pc6", "reg_words").agg(F.min(F.struct("naam_manege", "seq")).alias("reg"))
-    pairs = names.select("pc6", "words").distinct().withColumn("word", F.explode("words")) \
-        .join(candidates.withColumn("word", F.explode("reg_words")), ["pc6", "word"]) \
-        .groupBy("pc6", "words", "reg_words", "reg").agg(F.count(F.lit(1)).alias("shared"))
-    pairs = pairs.select("pc6", "words", F.col("reg.naam_manege").alias("reg_name"), F.col("reg.seq").alias("reg_seq"),
-                         (F.col("shared") / (F.size("words") + F.size("reg_words") - F.col("shared"))).alias("similarity"))
-    return first_per_key(pairs, ["pc6", "words"], [-F.col("similarity"), F.col("reg_name"), F.col("reg_seq")])
+        .groupBy("pc6", "reg_words").agg(F.min(F.struct("naam_manege", "seq")).alias("reg")) \
+        .withColumn("place", F.row_number().over(Window.partitionBy("pc6").orderBy("reg")).cast("long"))
+    shared = F.size(F.array_intersect("words", "reg_words"))
+    either = F.size("words") + F.size("reg_words") - shared
+    score = F.floor(F.lit(1 << 30).cast("long") * shared / either) * F.lit(1 << 32) - F.col("place")
+    best = names.select("pc6", "words").distinct().withColumn("word", F.explode("words")) \
+        .join(candidates.select("pc6", "reg_words", "place", F.explode("reg_words").alias("word")), ["pc6", "word"]) \
+        .groupBy("pc6", "words").agg(F.max(score).alias("score")) \
+        .select("pc6", "words", F.pmod(-F.col("score"), F.lit(1 << 32)).alias("place"))
+    return best.join(candidates, ["pc6", "place"]).select(
+        "pc6", "words", F.col("reg.naam_manege").alias("reg_name"), F.col("reg.seq").alias("reg_seq"),
+        (shared / either).alias("similarity"))
 
 
 def match_names(locations: DataFrame, register: DataFrame) -> DataFrame:

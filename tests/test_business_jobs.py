@@ -4,6 +4,7 @@ locations. All rows written here are made up for the tests."""
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -42,6 +43,12 @@ def test_most_similar_name_wins(spark):
     assert got == {"DE HOEF stal": (2, 1.0, True), "Manege": (None, None, None), "Aarde": (1, 1.0, False)}
 
 
+def test_pairs_of_names_are_not_shuffled(spark, sf0001, capsys):
+    matching.match_known_names(spark, sf0001).explain()
+    dealt = re.findall(r"hashpartitioning\((.*)\), ENSURE", capsys.readouterr().out)
+    assert dealt and not [keys for keys in dealt if " words#" in keys and "reg_words#" in keys]
+
+
 def test_business_list_takes_the_first_known_value(spark):
     register = spark.createDataFrame([
         (2, "f", "1234AB", "Stal  A", "Weg 2", "Goes", "0612345678901"), (1, "f", "1234 ab", " stal a ", "n.v.t.", None, "1234567.0"),
