@@ -8,10 +8,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from hoefslag.operators import html_nodes
 from hoefslag.operators.html_nodes import parse_html, parse_pages
 from hoefslag.plans import harvest, lookup, pages
 
@@ -246,3 +248,13 @@ def test_detail_page_text_breaks_only_where_a_browser_breaks_it(spark):
     row = pages.detail_fields(parse_pages(_pages(spark, [(f"{BASE}/x", html)]))).collect()[0]
     assert (row["name"], row["street"], row["pc6"], row["place"], row["phone"]) == \
         ("Stal Zon", "Dorpsweg 12", "7963AA", "Ruinen", "0522 123456")
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    texts = ["<p>x</p>" * 10000, None, "", "<p>y</p>" * 50000, "<p>z</p>"] * 3
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(15)), "html": texts})
+    parts = list(html_nodes._parts(batch, "html"))
+    assert [i for part in parts for i in part["page_id"].to_pylist()] == list(range(15))
+    longest = max(len(text or "") for text in texts)
+    assert max(sum(len(text or "") for text in part["html"].to_pylist()) for part in parts) <= html_nodes.PART_BYTES + longest
+    assert list(html_nodes._parts(batch.slice(0, 0), "html")) == []
