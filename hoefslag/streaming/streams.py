@@ -24,8 +24,15 @@ from hoefslag.streaming.answering import LookupStore, lookup_batch
 from hoefslag.streaming.harvesting import HarvestStore, harvest_batch
 
 
-def stream_files(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Parquet files arriving in ``source``, in arrival order."""
+FILES_PER_BATCH = 1000
+
+
+def stream_files(spark: SparkSession, source: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Parquet files arriving in ``source``, in arrival order.
+
+    A batch takes what has arrived since the last one, up to ``files_per_batch`` files. Each batch
+    takes seconds however small it is, so the time mustn't depend on how many files hold the rows.
+    """
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hoefslag.streaming import streams, upsert
+from hoefslag.streaming.harvesting import HarvestStore
 
 LOC_SCHEMA = ("location_id long, postcode_laden string, provincie string, gewicht_kg double, "
               "loaded_at timestamp")
@@ -104,3 +105,14 @@ def test_file_stream_reads_files_in_arrival_order(spark):
          .trigger(availableNow=True).start())
     q.awaitTermination()
     assert spark.sql("SELECT count(*) AS n FROM arrivals").collect()[0].n == 3
+
+
+def test_one_batch_takes_all_files_that_have_arrived(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    page = "page_id long, url string, fetched_at timestamp, status_code int, html string"
+    rows = [(i, f"https://www.paardenbedrijven.example/a/b{i}", _t(1), 200, "<h1>Stal</h1>") for i in range(6)]
+    pages = spark.createDataFrame(rows, page)
+    pages.repartition(3).write.parquet(f"{root}/source")
+    query = streams.harvest_stream(spark, f"{root}/source", pages.schema, _locations(spark, []), f"{root}/store", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert HarvestStore(spark, f"{root}/store").pages.last() == 0
