@@ -23,7 +23,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoefslag.operators.dedupe import latest_per_key
 from hoefslag.plans.enrich import enrich, version_rank
 from hoefslag.session import shared_dir
 
@@ -57,6 +56,15 @@ def commit(spark: SparkSession, target: str, version: str, buckets: list[int]) -
     rows.coalesce(1).write.mode("append").parquet(f"{target}/commits")
 
 
+def newest_versions(rows: DataFrame, ranked: list[str]) -> DataFrame:
+    """The highest-ranked version of each location by its columns ``ranked``, dealt out by bucket
+    as it is written. The row itself breaks ties, so it is shuffled once and in one copy."""
+    terms = [term.alias(f"o{i}") for i, term in enumerate(version_rank(rows)[:-1])]
+    row = F.struct(*ranked, *(c for c in rows.columns if c not in ranked)).alias("row")
+    return rows.repartition("bucket").groupBy("bucket", "location_id").agg(F.max(F.struct(*terms, row)).alias("newest")) \
+        .select("newest.row.*")
+
+
 def upsert_batch(spark: SparkSession, batch: DataFrame, register: DataFrame, target: str,
                  buckets: int = BUCKETS) -> None:
     """Merge one batch of location rows into the enriched target table. An empty
@@ -69,11 +77,10 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, register: DataFrame, tar
     versions = committed(spark, target)
     existing = {bucket: versions[bucket] for bucket in touched if bucket in versions}
     rows = read_buckets(spark, target, existing).unionByName(incoming) if existing else incoming
-    merged = latest_per_key(rows, ["location_id"], version_rank(rows.select(*batch.columns)))
+    merged = newest_versions(rows, batch.columns)
     number = max((int(version[1:11]) for version in versions.values()), default=0) + 1
     version = f"v{number:010d}-{uuid.uuid4().hex[:8]}"
-    merged.select(*incoming.columns).repartition("bucket").write.partitionBy("bucket").parquet(
-        f"{target}/data/version={version}")
+    merged.select(*incoming.columns).write.partitionBy("bucket").parquet(f"{target}/data/version={version}")
     commit(spark, target, version, touched)
 
 

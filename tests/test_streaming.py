@@ -116,3 +116,12 @@ def test_one_batch_takes_all_files_that_have_arrived(spark):
     query = streams.harvest_stream(spark, f"{root}/source", pages.schema, _locations(spark, []), f"{root}/store", f"{root}/checkpoint")
     query.awaitTermination()
     assert HarvestStore(spark, f"{root}/store").pages.last() == 0
+
+
+def test_versions_are_merged_in_one_shuffle(spark, capsys):
+    rows = _locations(spark, [(1, "1234AB", None, 1.0, _t(2)), (1, "1234AB", None, 3.0, _t(2)), (1, "9999ZZ", None, 5.0, _t(1)),
+                              (2, None, None, None, _t(1))]).withColumn("bucket", upsert.bucket_of("location_id"))
+    newest = upsert.newest_versions(rows, rows.columns)
+    newest.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted((r.location_id, r.gewicht_kg) for r in newest.collect()) == [(1, 3.0), (2, None)]
