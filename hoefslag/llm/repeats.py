@@ -17,12 +17,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoefslag.llm.batches import documents
 from hoefslag.llm.suffix_array import suffix_array
-from hoefslag.operators.linking import left_join_unique
 from hoefslag.session import ship_package, work_folder
 
 WINDOW = 100
@@ -35,6 +34,7 @@ ARRAY_BYTES = 1 << 14  # about as much text goes into one suffix array; short on
 
 SEGMENT = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("size", "<u2"),
                     ("at", "<u2")])  # at: the anchor, counted from the start
+ANCHOR_BITS = np.uint64(2**48 - 1)  # two anchors alike in these only cost a comparison
 FOUND = "doc long, start long, stop long, cluster long"  # cluster null: bytes to remove
 BYTE_HASH = np.random.default_rng(100).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -52,7 +52,20 @@ def anchors(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     least = np.minimum(least[:len(least) - (REACH - width)], least[REACH - width:])
     place = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
     start = np.flatnonzero(np.diff(place, prepend=-1))
-    return values[place[start]], place[start], start, np.append(start[1:], len(place)) + WINDOW - 1
+    return values[place[start]] & ANCHOR_BITS, place[start], start, np.append(start[1:], len(place)) + WINDOW - 1
+
+
+def packed(segments: np.ndarray) -> bytes:
+    """Segments for the way to other tasks: the first bytes of all, then the second ones, and so on.
+    Most of them compress well like that, unlike whole segments, which are mostly hashes."""
+    return pa.compress(segments.view(np.uint8).reshape(-1, SEGMENT.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(table: pa.Table) -> np.ndarray:
+    """The segments of all rows (their number ``n``, and ``segments`` as packed)."""
+    parts = [np.frombuffer(pa.decompress(data.as_py(), n.as_py() * SEGMENT.itemsize, "zstd", asbytes=True), np.uint8)
+             for n, data in zip(table["n"], table["segments"], strict=True)]
+    return np.concatenate([part.reshape(SEGMENT.itemsize, -1).T.copy().view(SEGMENT)[:, 0] for part in parts])
 
 
 def rows(doc: np.ndarray, start: np.ndarray, stop: np.ndarray, cluster: np.ndarray | None = None) -> dict:
@@ -141,9 +154,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             order = np.argsort(share, kind="stable")
             first, share = first[order], share[order]
             edges = np.flatnonzero(np.diff(share, prepend=-1)).tolist()
-            packed = [(int(share[a]), first[a:b].tobytes()) for a, b in zip(edges, [*edges[1:], len(first)], strict=True)]
-            packed.append((-1, later.tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packed, strict=True)], ["share", "segments"])
+            out = [(int(share[a]), b - a, packed(first[a:b])) for a, b in zip(edges, [*edges[1:], len(first)], strict=True)]
+            if len(later):
+                out.append((-1, len(later), packed(later)))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*out, strict=True)], ["share", "n", "segments"])
 
         for batch in batches:
             for doc, text in zip(*batch.columns, strict=True):
@@ -164,9 +178,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def settle(table: pa.Table) -> pa.Table:
         if table["share"][0].as_py() < 0:
-            later = np.concatenate([np.frombuffer(s.as_py(), SEGMENT) for s in table["segments"]])
+            later = unpacked(table)
             return pa.table(rows(later["doc"], later["start"], later["start"].astype(np.int64) + later["size"]))
-        first, later = firsts(np.concatenate([np.frombuffer(s.as_py(), SEGMENT) for s in table["segments"]]))
+        first, later = firsts(unpacked(table))
         open_, cluster = clustered(first)
         both = np.concatenate((later, open_))
         known = rows(both["doc"], both["start"], both["start"].astype(np.int64) + both["size"])
@@ -230,7 +244,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         yield passed_on()
 
     folder = work_folder(spark, "repeats")
-    docs.mapInArrow(cut, "share long, segments binary") \
+    docs.mapInArrow(cut, "share long, n long, segments binary") \
         .withColumn("spread", F.when(F.col("share") < 0, F.xxhash64("segments"))) \
         .groupBy("share", "spread").applyInArrow(settle, FOUND).write.option("compression", "zstd").parquet(f"{folder}/segments")
     found = spark.read.parquet(f"{folder}/segments")
@@ -244,8 +258,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     met.filter("cluster < 0").mapInArrow(windows, "window binary, doc long, start long, stop long").write.option("compression", "zstd").parquet(f"{folder}/common")
     common = spark.read.parquet(f"{folder}/common")
     places = common.filter("window is not null")
-    first = places.groupBy(F.col("window").alias("_w")).agg(F.min(F.struct("doc", "start")).alias("first"))
-    later = left_join_unique(places, first, F.col("window"), "_w", ["first"]).filter(F.struct("doc", "start") != F.col("first"))
+    # Few of them are alike, as each task passes a window on once, so one shuffle brings them together.
+    first = F.min(F.struct("doc", "start")).over(Window.partitionBy("window"))
+    later = places.withColumn("first", first).filter(F.struct("doc", "start") != F.col("first"))
     removed = found.filter("cluster is null").select("doc", "start", "stop")
     for more in (compared, common.filter("window is null"), later):
         removed = removed.union(more.select("doc", "start", "stop"))

@@ -9,6 +9,7 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,19 @@ def test_repeated_passages(docs, texts, none, monkeypatch, most):
     assert repeats.without_repeats(none).count() == 0
 
 
+def test_segments_travel_packed():
+    draw = np.random.default_rng(2)
+    segments = np.zeros(5000, repeats.SEGMENT)
+    segments["anchor"] = np.sort(draw.integers(0, 1 << 63, 5000, np.uint64) & repeats.ANCHOR_BITS)
+    segments["content"] = draw.integers(0, 1 << 63, 5000, np.uint64)
+    segments["doc"], segments["start"] = draw.integers(10**9, 10**9 + 5000, 5000), draw.integers(0, 4000, 5000)
+    segments["size"], segments["at"] = draw.integers(100, 169, 5000), draw.integers(0, 69, 5000)
+    halves = [segments[:2000], segments[2000:]]
+    data = [repeats.packed(half) for half in halves]
+    assert (repeats.unpacked(pa.table({"n": [2000, 3000], "segments": data})) == segments).all()
+    assert sum(map(len, data)) < 20 * len(segments)  # of 32 bytes each
+
+
 def test_quality_rules(docs, texts, none):
     prose, line = texts[0], "the same words again and again\n"
     assert quality.measure(prose)[5:7] == (False, True)
