@@ -23,7 +23,8 @@ from hoefslag.llm.batches import attach, documents
 from hoefslag.llm.words import PATTERN, TextEncoder
 
 SHORT_PIECE = 40  # bytes
-KEPT_PREFIXES = 500_000
+KEPT_PREFIXES = 100_000
+KEPT_WORDS = 200_000  # and as many pieces; a worker keeps them while it runs other steps
 START = -1  # stands for the token before the first one
 NEVER = 1 << 62  # later than any merge
 
@@ -138,7 +139,7 @@ class Tokenizer:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN):
         self.vocabulary = Vocabulary(ranks)
         self.prefixes: dict[bytes, tuple[int | None, ...]] = {}
-        self.texts = TextEncoder(lambda pieces: [self.encode_piece(p.encode()) for p in pieces], pattern)
+        self.texts = TextEncoder(lambda pieces: [self.encode_piece(p.encode()) for p in pieces], pattern, KEPT_WORDS)
 
     def encode_piece(self, piece: bytes) -> bytes:
         """Ids of a piece as bytes. A piece that is a token itself is taken whole."""

@@ -189,6 +189,15 @@ def test_tokens_match_the_library(texts):
     assert grown.ids() == bpe.Encoding(own.vocabulary, b"abersdthing").ids()
 
 
+def test_a_tokenizer_keeps_little():
+    draw = random.Random(3)
+    own = bpe.Tokenizer(bpe.tokenizer(bpe.read_ranks()).vocabulary.ranks)
+    for _ in range(500):
+        own.encode(" ".join("".join(draw.choices("abcdefgh", k=8)) for _ in range(500)))
+    assert len(own.prefixes) < 110_000
+    assert max(len(own.texts.words), len(own.texts.pieces)) < 210_000
+
+
 def shared_out(budget: float, rooms: dict, weights: dict) -> dict:
     """Budgets of siblings, handing on what the full ones leave again and again."""
     out, open_ = {}, dict(rooms)
