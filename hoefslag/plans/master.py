@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hoefslag.functions.postcodes import PLACEHOLDER, kvk_number, normalize_postcode, valid_pc6
 from hoefslag.functions.text import collapse_ws, is_blank, utrim
 from hoefslag.plans.pages import company_page_records, directory_detail_records
-from hoefslag.session import work_folder
+from hoefslag.session import shared_dir, work_folder
 from hoefslag.sources import tables
 
 FIELDS = ["name", "street", "place", "phone", "kvk"]
@@ -47,6 +47,8 @@ def business_master(spark: SparkSession, data_dir: str, target: str | None = Non
     """The consolidated business list, written as a table to ``target``, which must
     not exist yet (by default a new folder in the shared one), and read from there."""
     target = target or work_folder(spark, "businesses")
-    consolidate(tables.register_rows(spark, data_dir), company_page_records(spark, data_dir),
-                directory_detail_records(spark, data_dir)).write.parquet(target)
+    shared_dir(spark)
+    # Stored first: Spark would put the page rules in each place that uses one of their results.
+    pages = [records(spark, data_dir).checkpoint() for records in (company_page_records, directory_detail_records)]
+    consolidate(tables.register_rows(spark, data_dir), *pages).write.parquet(target)
     return spark.read.parquet(target)

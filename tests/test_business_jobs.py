@@ -78,3 +78,15 @@ def test_refresh_rewrites_only_buckets_of_changed_postcodes(spark, sf0001):
     assert rows_of(current_table(spark, f"{folder}/table").select(*want.columns)) == rows_of(want)
     assert refresh.refresh(spark, f"{folder}/table", old, new, f"{folder}/second").count() == 0
     assert committed(spark, f"{folder}/table") == after
+
+
+def test_page_records_are_stored_before_they_are_consolidated(spark, sf0001, monkeypatch):
+    plans, consolidate = [], master.consolidate
+
+    def watched(register, *pages):
+        plans.extend(records._jdf.queryExecution().optimizedPlan().toString() for records in pages)
+        return consolidate(register, *pages)
+
+    monkeypatch.setattr(master, "consolidate", watched)
+    assert master.business_master(spark, sf0001).count()
+    assert len(plans) == 2 and not any("nodes" in plan for plan in plans)
