@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,51 +25,55 @@ MERGE_EVERY = 16
 
 class ChangeTable:
     """A table at ``folder`` with one current row for each value of ``key``, whose
-    columns are never null; ``schema`` is a DDL string."""
+    columns are never null; ``schema`` is a DDL string. The newest row is that of the
+    last batch, or with ``recency`` the one with the greatest values of those columns."""
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: str, merge_every: int = MERGE_EVERY):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str], schema: str, merge_every: int = MERGE_EVERY,
+                 *, recency: Sequence[str] = ("_batch",)):
         self.spark, self.folder, self.key, self.merge_every = spark, folder, list(key), merge_every
+        self.recency = list(recency)
         self.schema = T.StructType.fromDDL(schema)
         self.columns = self.schema.names
 
-    def _read(self, folder: str, number: int) -> DataFrame:
+    def _read(self, folder: str, numbers: Sequence[int]) -> DataFrame:
+        """The folders of several batches, in one scan. Their names give the column ``_batch``."""
         schema = T.StructType([*self.schema, T.StructField("gone", T.BooleanType())])
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{folder}/batch={number}") \
-            .withColumn("_batch", F.lit(number))
+        rows = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{folder}").parquet(
+            *(f"{self.folder}/{folder}/batch={i}" for i in numbers))
+        return rows.withColumnRenamed("batch", "_batch")
+
+    def _versions(self, merged: int, stop: int) -> DataFrame | None:
+        """The rows stored by the batches before ``stop``, those before ``merged`` in merged form."""
+        parts = [self._read("merged", [merged - 1])] if merged else []
+        parts += [self._read("changes", range(merged, stop))] if stop > merged else []
+        return reduce(DataFrame.union, parts) if parts else None
+
+    def versions(self, number: int) -> DataFrame:
+        """Every row that is still read after batch ``number``: the current ones, and some that newer ones replaced."""
+        return self._versions(number - number % self.merge_every, number + 1).select(*self.columns)
+
+    def _current(self, rows: DataFrame | None, only: DataFrame | None) -> DataFrame:
+        if rows is None:  # known to be empty before anything runs, so that joins with it cost nothing
+            return self.spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema)).filter(F.lit(False))
+        if only is not None:
+            rows = rows.join(only.distinct(), only.columns, "left_semi")
+        others = [c for c in self.columns if c not in self.key]
+        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct("gone", *others), F.struct(*self.recency)).alias("_row"))
+        return newest.filter("NOT _row.gone").select(*(F.col(c) if c in self.key else F.col(f"_row.{c}") for c in self.columns))
 
     def before(self, number: int, only: DataFrame | None = None) -> DataFrame:
         """The table as the batches before ``number`` left it; with ``only``, the rows
         whose values of its columns (some of the key) it has. Other rows are
         dropped before the merge."""
-        merged = number - number % self.merge_every
-        parts = [self._read("merged", merged - 1)] if merged else []
-        parts += [self._read("changes", i) for i in range(merged, number)]
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        rows = parts[0]
-        for part in parts[1:]:
-            rows = rows.union(part)
-        if only is not None:
-            rows = rows.join(only.distinct(), only.columns, "left_semi")
-        others = [c for c in self.columns if c not in self.key]
-        newest = rows.groupBy(*self.key).agg(F.max_by(F.struct("gone", *others), "_batch").alias("_row"))
-        return newest.filter("NOT _row.gone").select(*(F.col(c) if c in self.key else F.col(f"_row.{c}") for c in self.columns))
+        return self._current(self._versions(number - number % self.merge_every, number), only)
 
     def after(self, number: int, only: DataFrame | None = None) -> DataFrame:
         """The table as batch ``number``, which must have been written, left it."""
-        return self.before(number + 1, only) if (number + 1) % self.merge_every else self._with(number, only)
-
-    def _with(self, number: int, only: DataFrame | None = None) -> DataFrame:
-        """Like ``after``, without the merged table that may still be missing."""
-        own = self._read("changes", number)
-        if only is not None:
-            own = own.join(only.distinct(), only.columns, "left_semi")
-        kept = self.before(number, only).join(own.select(*self.key), self.key, "left_anti")
-        return kept.select(*self.columns).union(own.filter("NOT gone").select(*self.columns))
+        return self._current(self._versions(number - number % self.merge_every, number + 1), only)
 
     def last(self) -> int:
         """Number of the last batch. It comes from the folders' names, as a batch may have no rows."""
-        files = self.spark.read.parquet(f"{self.folder}/changes").inputFiles()
+        files = self.spark.read.schema(self.schema).parquet(f"{self.folder}/changes").inputFiles()
         return max(int(re.search(r"/batch=([0-9]+)/", path)[1]) for path in files)
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
@@ -77,9 +82,9 @@ class ChangeTable:
         rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema), F.coalesce("gone", F.lit(False)).alias("gone")) \
             .write.mode("overwrite").parquet(f"{self.folder}/changes/batch={number}")
         if (number + 1) % self.merge_every == 0:
-            self._with(number).withColumn("gone", F.lit(False)).write.mode("overwrite").parquet(
+            self.after(number).withColumn("gone", F.lit(False)).write.mode("overwrite").parquet(
                 f"{self.folder}/merged/batch={number}")
-        return self._read("changes", number).drop("_batch")
+        return self._read("changes", [number]).drop("_batch")
 
 
 def differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

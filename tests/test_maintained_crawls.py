@@ -134,6 +134,18 @@ def test_change_table_keeps_the_newest_rows(spark):
     assert sorted(map(tuple, differences(old, new, ["a"]).collect())) == [(2, "y", False), (3, "x", True), (4, None, False)]
 
 
+def test_changes_of_many_batches_are_read_in_one_scan(spark, capsys):
+    """A batch must not take longer because more of them came before it."""
+    table = ChangeTable(spark, f"{tempfile.mkdtemp(prefix='changes-')}/t", ["a"], "a int, b int", recency=["b"])
+    for number, b in enumerate([2, 3, 1]):
+        table.write(number, spark.createDataFrame([(1, b, False), (number + 2, b, False)], "a int, b int, gone boolean"))
+    current = table.after(2)
+    current.explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
+    assert sorted(map(tuple, current.collect())) == [(1, 3), (2, 2), (3, 3), (4, 1)]
+    assert table.versions(2).count() == 6
+
+
 def test_stray_end_tags_and_links_without_a_tree():
     html = "<div>" * 80_000 + "</section>" * 2_000 + "<A HREF='/x?a=1&amp;b'>1</a><script><a href='no'></script><a name=y>2<a href>3"
     start = dt.datetime.now()
