@@ -22,7 +22,9 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_
     columns, so a key that holds a third of all rows never gathers in one task. Their
     right rows, at most that many, are broadcast after it, so that long values aren't
     shuffled once for each row. That hash is a fixed value of the row, so filters on
-    the result still reach the scan below. Keys of a stream can't be counted ahead; its
+    the result still reach the scan below. They are dealt out even if ``right`` turns out
+    small enough to be broadcast: otherwise each task would go on with all rows of one
+    task of the scan, as many as its file happens to hold. Keys of a stream can't be counted ahead; its
     micro-batches are joined as they are.
     Where ``left`` is itself a join, ``keys_in`` names the rows to count keys in, so that
     the join isn't computed for it.
@@ -39,7 +41,7 @@ def left_join_unique(left: DataFrame, right: DataFrame, left_key: Column, right_
     alone = F.col("_hot_key").isNotNull() | F.col("_key").isNull()
     # Both sides compute their spread: a constant on the right would be taken out of the join's keys.
     met = met.withColumn("_spread", F.xxhash64(F.when(alone, F.xxhash64(*(F.col(f"`{c}`") for c in left.columns))), "_key")) \
-        .withColumn("_key", F.when(~alone, F.col("_key")))
+        .withColumn("_key", F.when(~alone, F.col("_key"))).repartition("_key", "_spread")
     spread = unique.withColumn("_right_spread", F.xxhash64(F.lit(None).cast("long"), "_right_key"))
     joined = met.join(spread, (F.col("_key") == F.col("_right_key")) & (F.col("_spread") == F.col("_right_spread")), "left")
     hot_right = hot.join(unique, F.col("_hot_key") == F.col("_right_key")) \

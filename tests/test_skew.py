@@ -1,7 +1,7 @@
 """A postcode holding a third of all location rows: the enrichment stays
 complete when the register side is too large to broadcast (sort-merge join
-with the hot partition), and with a small register side the locations are
-not shuffled at all (broadcast hash join)."""
+with the hot partition), and a small register side is broadcast to the
+locations (broadcast hash join)."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from hoefslag.operators.linking import left_join_unique
 from hoefslag.plans.enrich import enrich, enrich_all_names
 
 SKEW_CONF = {
@@ -134,3 +135,17 @@ def test_hot_postcode_is_spread_by_the_shuffle_itself(spark):
         for k, v in old.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert max(row["count"] for row in rows) < 30000 / 4
+
+
+def test_rows_of_one_large_file_are_shared_out_after_the_join(spark):
+    """Even if the register is small enough to be broadcast, one task must not go on with all that one scan task read."""
+    left = spark.range(0, 40_000, 1, 1).union(spark.range(0, 16, 1, 16)).withColumn("code", F.concat(F.lit("c"), F.col("id") % 5_000))
+    right = spark.range(5_000).groupBy(F.concat(F.lit("c"), "id").alias("code")).agg(F.min("id").alias("value"))
+    joined = left_join_unique(left, right, F.col("code"), "code", ["value"])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        shares = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(shares) == 40_016
+    assert max(shares) < 20_000
