@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,31 +29,36 @@ def evidence(kvk: str, phone: str, name_key: Column, pc6: Column) -> dict[str, C
             "name": F.concat(pc6, F.lit(" "), name_key), "postcode": pc6}
 
 
-def identify(locations: DataFrame, businesses: DataFrame) -> DataFrame:
+def identify(locations: DataFrame, businesses: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Every location row with the business that it points to, and by which rule.
 
     The rules are tried in the order of ``RULES``; one decides if exactly one business
     has the row's value. ``n_at_postcode`` counts the businesses at the row's postcode.
+    ``keep`` names the columns of ``locations`` to return (default: all). Only they and
+    the compared values go through the joins.
     """
-    columns = locations.columns
-    postcode, name, phone, kvk = (find_column(columns, c) for c in ["postcode", "naam", "tel", "kvk"])
+    columns = list(keep or locations.columns)
+    postcode, name, phone, kvk = (find_column(locations.columns, c) for c in ["postcode", "naam", "tel", "kvk"])
     keys = evidence(kvk, phone, F.lower(collapse_ws(known(name))), valid_pc6(normalize_postcode(postcode)))
+    compared = locations.select(*(F.col(f"`{c}`") for c in columns), *(key.alias(f"_{rule}") for rule, key in keys.items()))
     business = F.struct(F.col("pc6").alias("biz_pc6"), *FIELDS)
-    out = locations
+    out = compared.withColumns({"_found": F.lit(None).cast(businesses.select(business.alias("b")).schema["b"].dataType),
+                                "_rule": F.lit(None).cast("string")})
     for rule, key in evidence("kvk", "phone", F.col("name_key"), F.col("pc6")).items():
         met = businesses.select(key.alias("key"), business.alias("b")).filter(F.col("key").isNotNull()) \
-            .groupBy("key").agg(F.count(F.lit(1)).alias(f"_n_{rule}"), F.min("b").alias("b")) \
-            .withColumn(f"_by_{rule}", F.when(F.col(f"_n_{rule}") == 1, F.col("b")))
-        out = left_join_unique(out, met, keys[rule], "key", [f"_n_{rule}", f"_by_{rule}"], keys_in=locations)
-    found = F.coalesce(*(F.col(f"_by_{rule}") for rule in RULES))
-    matched_by = F.coalesce(*(F.when(F.col(f"_by_{rule}").isNotNull(), F.lit(rule)) for rule in RULES))
-    return out.select(*(F.col(f"`{c}`") for c in columns), matched_by.alias("matched_by"),
-                      *(found[c].alias(c) for c in ["biz_pc6", *FIELDS]),
-                      F.coalesce("_n_postcode", F.lit(0)).cast("long").alias("n_at_postcode"))
+            .groupBy("key").agg(F.count(F.lit(1)).alias("_n"), F.min("b").alias("b")) \
+            .withColumn("_by", F.when(F.col("_n") == 1, F.col("b")))
+        out = left_join_unique(out.drop("_n"), met, F.col(f"_{rule}"), "key", ["_n", "_by"], keys_in=compared)
+        decides = F.col("_found").isNull() & F.col("_by").isNotNull()
+        out = out.withColumns({"_found": F.coalesce("_found", "_by"), "_rule": F.when(decides, rule).otherwise(F.col("_rule"))}) \
+            .drop("_by", f"_{rule}")
+    return out.select(*(F.col(f"`{c}`") for c in columns), F.col("_rule").alias("matched_by"),
+                      *(F.col("_found")[c].alias(c) for c in ["biz_pc6", *FIELDS]),
+                      F.coalesce("_n", F.lit(0)).cast("long").alias("n_at_postcode"))
 
 
 def identify_location_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business behind every location record, from its KvK number, phone, name and
     postcode, where exactly one known business fits."""
-    out = identify(tables.locations(spark, data_dir), business_master(spark, data_dir))
-    return out.select("location_id", "loaded_at", "postcode_laden", "matched_by", "biz_pc6", *FIELDS, "n_at_postcode")
+    return identify(tables.locations(spark, data_dir), business_master(spark, data_dir),
+                    keep=["location_id", "loaded_at", "postcode_laden"])

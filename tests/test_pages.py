@@ -258,3 +258,10 @@ def test_pages_are_parsed_a_few_at_a_time():
     longest = max(len(text or "") for text in texts)
     assert max(sum(len(text or "") for text in part["html"].to_pylist()) for part in parts) <= html_nodes.PART_BYTES + longest
     assert list(html_nodes._parts(batch.slice(0, 0), "html")) == []
+
+
+def test_pages_of_one_partition_are_shared_out(spark):
+    stored = spark.range(0, 400, 1, 1).select(F.col("id").alias("page_id"), F.lit("<p>Manege</p>").alias("html"))
+    shares = [r["count"] for r in parse_pages(stored).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400
+    assert max(shares) < 100

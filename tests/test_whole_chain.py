@@ -78,6 +78,8 @@ def test_identified_businesses(spark, folder):
     got = rows_of(out.select("location_id", "loaded_at", "postcode_laden", "matched_by", "biz_pc6", *master.FIELDS, "n_at_postcode"))
     assert got == sql_rows(IDENTIFIED_SQL, businesses=businesses, locations=stored(locations))
     assert {r[3] for r in got} >= {"kvk", "phone", "name", "postcode", None}
+    narrow = identify.identify(locations, spark.read.parquet(os.path.dirname(businesses)), keep=["location_id", "loaded_at", "postcode_laden"])
+    assert rows_of(narrow) == got
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
