@@ -19,19 +19,29 @@ from hoefslag.plans.enrich import backfill, enrich, enrich_then_backfill
 from hoefslag.plans.harvest import harvest
 from hoefslag.plans.lookup import legacy_rows, lookup
 from hoefslag.sources import csv_io
+from hoefslag.sources.csv_records import read_large_csv
 
+ONE_TASK_BYTES = 128 << 20  # a larger file is shared by several tasks
 FINAL_COLUMNS = ["location_id", "loaded_at", "postcode_laden", "pc6", "name", "street", "place", "phone", "kvk"]
 
 
+def read_exchanged(spark: SparkSession, path: str, sep: str) -> DataFrame:
+    """A headed CSV file or folder, all columns as text. Spark reads a file whose fields may
+    hold line breaks by one task, so large files are read by records instead."""
+    sizes = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    largest = sizes.agg(F.max("length").alias("length")).first().length or 0
+    return (read_large_csv if largest > ONE_TASK_BYTES else csv_io.read_csv)(spark, path, sep=sep)
+
+
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
     """The ';' locations export, all columns as text."""
-    return csv_io.read_csv(spark, path, sep=";")
+    return read_exchanged(spark, path, ";")
 
 
 def read_lookup(spark: SparkSession, path: str) -> DataFrame:
     """A legacy lookup file (',' with a byte-order mark) in register field names.
     Columns are found by their header, in any order; one that is missing is an error."""
-    df = csv_io.read_csv(spark, path, sep=",")
+    df = read_exchanged(spark, path, ",")
     if missing := set(csv_io.REGISTER_HEADER) - set(df.columns):
         raise ValueError(f"{path} lacks the column(s) {sorted(missing)}")
     return df.select(*(df[f"`{h}`"].alias(n) for h, n in zip(csv_io.REGISTER_HEADER, csv_io.REGISTER_NAMES, strict=True)))

@@ -19,6 +19,7 @@ REGISTER_NAMES = ["postcode", "naam_manege", "straat_en_huisnummer", "plaats", "
 REGISTER_FILE_GLOB = "*_manege.csv"
 BOM = "\ufeff"
 HEADERS_AT_ONCE = 16  # files whose header is read at the same time
+RECORDS_PER_FILE = 500_000  # at most, as one task reads a whole file: about 55 MB of locations
 
 
 def _reader(spark: SparkSession, sep: str):
@@ -98,16 +99,17 @@ def read_register_files(spark: SparkSession, folder: str, glob: str = REGISTER_F
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool = False, crlf: bool = False,
               header: Sequence[str] | None = None) -> None:
-    """Write headed CSV, one file per partition, values kept exactly: nulls
-    as empty fields, empty strings as ``""``, quotes doubled. ``bom`` puts a
-    UTF-8 byte-order mark before each file's header; ``crlf`` ends lines
-    with CR LF; ``header`` renames the columns in the file."""
+    """Write headed CSV, one file per partition or more if it has over
+    ``RECORDS_PER_FILE`` rows, values kept exactly: nulls as empty fields, empty
+    strings as ``""``, quotes doubled. ``bom`` puts a UTF-8 byte-order mark before
+    each file's header; ``crlf`` ends lines with CR LF; ``header`` renames the
+    columns in the file."""
     names = list(header) if header is not None else list(df.columns)
     if bom:
         names[0] = BOM + names[0]
     out = df.toDF(*names)
-    (out.write.mode("overwrite").option("header", True).option("sep", sep).option("quote", '"')
-     .option("escape", '"').option("nullValue", "").option("emptyValue", '""')
+    (out.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
+     .option("header", True).option("sep", sep).option("quote", '"').option("escape", '"').option("nullValue", "").option("emptyValue", '""')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("lineSep", "\r\n" if crlf else "\n").option("encoding", "UTF-8").csv(path))
 

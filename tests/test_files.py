@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from conftest import rows_of
 from hoefslag.plans import files
 from hoefslag.sources import csv_io
 
@@ -69,3 +72,30 @@ def test_harvest_and_lookup_jobs_write_their_files(spark, sf001):
     assert all(open(os.path.join(out, f), "rb").read().startswith("﻿Postcode".encode()) for f in raw)
     legacy = files.read_lookup(spark, out)
     assert legacy.count() == lookup.lookup_legacy_export(spark, sf001).count()
+
+
+def test_one_large_file_is_read_by_several_tasks(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="files-"), "locations.csv")
+    _write(path, ["location_id;postcode_laden;naam_stal",
+                  *(f'{i};1234AB;"Stal ""{i}""\nachterom"' if i % 3 else f'{i};;""' for i in range(600))], bom=True)
+    whole = files.read_locations(spark, path)
+    monkeypatch.setattr(files, "ONE_TASK_BYTES", 1000)
+    saved = {k: spark.conf.get(k) for k in ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]}
+    try:
+        for key in saved:
+            spark.conf.set(key, "2000")
+        shared = files.read_locations(spark, path)
+        tasks = shared.select(F.spark_partition_id().alias("task")).distinct().count()
+        assert rows_of(shared) == rows_of(whole)
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert tasks > 1
+
+
+def test_written_files_have_few_enough_rows_for_one_task(spark, monkeypatch):
+    monkeypatch.setattr(csv_io, "RECORDS_PER_FILE", 100)
+    out = os.path.join(tempfile.mkdtemp(prefix="files-"), "locations")
+    csv_io.write_locations_csv(spark.range(0, 250, 1, 1), out)
+    assert len([name for name in os.listdir(out) if name.endswith(".csv")]) == 3
+    assert files.read_locations(spark, out).distinct().count() == 250
